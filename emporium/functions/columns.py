@@ -78,3 +78,18 @@ def distinct_rows(df: DataFrame, table: str | None = None) -> DataFrame:
     if keys and all(k in df.columns for k in keys):
         return df.dropDuplicates(list(keys))
     return df.dropDuplicates()
+
+
+def first_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key, the row that sorts first by all its columns (ascending, NULLs last).
+
+    A ``min`` over a struct of (is-NULL flag, value) pairs picks that row. Being an
+    ordinary aggregate it combines map-side, so a key carried by a huge number of
+    rows never lands whole in one task, unlike a window over the key.
+    """
+    fields = []
+    for c in df.columns:
+        fields.append(F.col(c).isNull().alias(f"n_{c}"))
+        fields.append(F.col(c).alias(f"v_{c}"))
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
+    return best.select(*[F.col(f"_first.v_{c}").alias(c) for c in df.columns])
