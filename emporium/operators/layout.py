@@ -96,39 +96,45 @@ def write_colocated(
     return stored
 
 
-def colocated_order_summary(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per distinct stored order: item_lines, items_value, payments_value, reviews.
-
-    Inputs bucketed on order_id keep every step local: the deduplications,
-    aggregates and joins all require clustering on order_id, which the buckets
-    already give.
-    """
+def order_money_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per distinct stored order: item_lines, items_value (prices plus freight, NULL parts
+    skipped) and payments_value (non-NULL payment values), 0 when there are none."""
     keys = orders.select("order_id").distinct()
-    item_rows = distinct_rows(items, "order_items")
     money = F.coalesce(F.col("price"), F.lit(0.0)).cast("decimal(38,6)") + F.coalesce(
         F.col("freight_value"), F.lit(0.0)
     ).cast("decimal(38,6)")
-    item_agg = item_rows.groupBy("order_id").agg(
+    item_agg = distinct_rows(items, "order_items").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_lines"), F.sum(money).alias("items_value")
     )
     pay_agg = distinct_rows(payments, "order_payments").groupBy("order_id").agg(
         F.sum(F.col("payment_value").cast("decimal(38,6)")).alias("payments_value")
     )
-    rev_agg = reviews.groupBy("order_id").agg(F.count_distinct("review_id").alias("reviews"))
     return (
         keys.join(item_agg, "order_id", "left")
         .join(pay_agg, "order_id", "left")
-        .join(rev_agg, "order_id", "left")
         .select(
             "order_id",
             F.coalesce("item_lines", F.lit(0)).cast("long").alias("item_lines"),
             F.coalesce(F.col("items_value").cast("double"), F.lit(0.0)).alias("items_value"),
             F.coalesce(F.col("payments_value").cast("double"), F.lit(0.0)).alias("payments_value"),
-            F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
         )
     )
 
 
+def colocated_order_summary(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per distinct stored order: item_lines, items_value, payments_value, reviews.
+
+    Inputs bucketed on order_id keep every step local: the deduplications,
+    aggregates and joins all require clustering on order_id, which the buckets
+    already give.
+    """
+    rev_agg = reviews.groupBy("order_id").agg(F.count_distinct("review_id").alias("reviews"))
+    return order_money_totals(orders, items, payments).join(rev_agg, "order_id", "left").select(
+        "order_id", "item_lines", "items_value", "payments_value",
+        F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
+    )
+
+
 def delivered_extract(orders: DataFrame) -> DataFrame:
     """order_id, order_approved_at, order_delivered_customer_date of distinct orders with both times."""
     cols = ["order_id", "order_approved_at", "order_delivered_customer_date"]
