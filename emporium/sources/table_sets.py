@@ -51,6 +51,11 @@ def write_table_set(
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(version_path(root, version, name))
     entries = sorted(tables) + sorted(f"{k}={v}" for k, v in (carried or {}).items())
+    return commit_version(spark, root, version, entries)
+
+
+def commit_version(spark: SparkSession, root: str, version: str, entries: list[str]) -> str:
+    """Write the commit record that makes ``version`` the newest complete one."""
     record = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).isoformat(), entries)], COMMIT_SCHEMA
     )
