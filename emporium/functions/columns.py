@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.schemas import COPY_KEYS
 
 SECONDS_PER_DAY = 86400
 
@@ -68,15 +67,14 @@ def month_text(ts: str | Column) -> Column:
 
 
 def distinct_rows(df: DataFrame, table: str | None = None) -> DataFrame:
-    """Drop exact repeats.
+    """Drop exact repeats over the columns the caller kept.
 
-    Where the table promises that rows equal in their key columns are copies,
-    deduplicate on those keys only: the shuffle then hashes a few columns and
-    later aggregations on the same keys can reuse its partitioning.
+    Callers select only the columns they need first, so the shuffle carries
+    those alone. Grouping on all kept columns plans as a hash aggregate with
+    map-side combining; deduplicating on key columns only would need ``first()``
+    over strings, which falls back to a sort-based aggregate. ``table`` is
+    accepted for readability at call sites.
     """
-    keys = COPY_KEYS.get(table) if table else None
-    if keys and all(k in df.columns for k in keys):
-        return df.dropDuplicates(list(keys))
     return df.dropDuplicates()
 
 

@@ -28,6 +28,22 @@ def export_product_catalog(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_documents(spark, path, cat.CATALOG_SCHEMA)
 
 
+def store_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Build the catalog once and store it as Parquet for repeated reads; return its path."""
+    path = out_dir or new_run_dir(spark, "stored_catalog")
+    build_catalog(spark, tables_dir).write.parquet(path)
+    return path
+
+
+def top_rated_stored(
+    spark: SparkSession, catalog_path: str, category: str = "electronics", k: int = 10, min_sales: int | None = None
+) -> DataFrame:
+    """Best-rated documents of a category read from a stored catalog; the category and sales
+    filters reach the Parquet scan, which reads nested fields only as needed."""
+    stored = spark.read.schema(cat.CATALOG_SCHEMA).parquet(catalog_path)
+    return cat.top_rated(stored, category, k, min_sales=min_sales)
+
+
 CATALOG_CTE = """
 WITH items AS (SELECT DISTINCT * FROM order_items),
 reviews AS (SELECT DISTINCT * FROM order_reviews),

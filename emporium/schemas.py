@@ -121,14 +121,6 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "order_reviews": ("review_id",),
 }
 
-# Key columns that identify one stored row when rows repeat exactly (the tables
-# promise that rows equal in these columns are copies).
-COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "store_orders": ("order_id",),
-    "order_items": ("order_id", "order_item_id"),
-    "order_payments": ("order_id", "payment_sequential"),
-}
-
 # Declared string lengths, in characters, counted after trailing spaces are dropped:
 # ids 50, zip prefixes 10, states 2, status and payment type 30, cities and
 # category names 100. Free-text review columns have no limit.
