@@ -68,7 +68,7 @@ def orders_between(by_month: DataFrame, start: dt.datetime, end: dt.datetime) ->
 def lookup(df: DataFrame, column: str, keys: DataFrame, key_column: str) -> DataFrame:
     """Rows whose ``column`` equals one of the keys, each row once (a semi join)."""
     wanted = keys.select(F.col(key_column).alias(column)).where(F.col(column).isNotNull())
-    return df.join(wanted, column, "left_semi")
+    return df.join(wanted, column, "left_semi").select(*df.columns)
 
 
 def write_colocated(

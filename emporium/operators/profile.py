@@ -4,7 +4,7 @@ One aggregate pass per table computes every column's figures, with a HyperLogLog
 estimate of distinct values. Columns whose estimate is small then get an exact
 count in a second pass over just those columns (few distinct values combine well
 map-side), so small cardinalities are reported exactly. Only the profile itself,
-one row per column, is brought to the driver to pick those columns.
+one row per column, is brought to the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.operators.integrity import union_all
 
 # Estimates below this are replaced by exact counts.
 EXACT_BELOW = 1000
@@ -79,18 +78,22 @@ def exact_distinct_counts(df: DataFrame, table: str, columns: list[str]) -> Data
 
 
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Profiles of several tables in one report, small distinct counts made exact."""
-    estimates = union_all(column_profile(df, name) for name, df in tables.items())
-    profile = estimates.collect()
-    small: dict[str, list[str]] = {}
-    for r in profile:
-        if r["distinct_count"] < EXACT_BELOW:
-            small.setdefault(r["table_name"], []).append(r["column_name"])
-    base = spark.createDataFrame([tuple(r) for r in profile], PROFILE_SCHEMA)
-    if not small:
-        return base
-    exact = union_all(exact_distinct_counts(tables[t], t, cols) for t, cols in small.items())
-    return base.join(exact, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "row_count", "null_count",
-        F.coalesce("exact", "distinct_count").alias("distinct_count"), "min_value", "max_value",
-    )
+    """Profiles of several tables in one report, small distinct counts made exact.
+
+    Tables are profiled one at a time: each pass is one wide aggregate, and
+    running them one after another keeps the generated code and the aggregation
+    buffers of only one table in memory at once.
+    """
+    rows = []
+    for name, df in tables.items():
+        profile = column_profile(df, name).collect()
+        small = [r["column_name"] for r in profile if r["distinct_count"] < EXACT_BELOW]
+        exact = {}
+        if small:
+            exact = {r["column_name"]: r["exact"] for r in exact_distinct_counts(df, name, small).collect()}
+        for r in profile:
+            values = r.asDict()
+            if r["column_name"] in exact:
+                values["distinct_count"] = exact[r["column_name"]]
+            rows.append(tuple(values[f.name] for f in PROFILE_SCHEMA.fields))
+    return spark.createDataFrame(rows, PROFILE_SCHEMA)
