@@ -91,3 +91,14 @@ def first_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
         fields.append(F.col(c).alias(f"v_{c}"))
     best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
     return best.select(*[F.col(f"_first.v_{c}").alias(c) for c in df.columns])
+
+
+def distinct_estimate(c: str | Column, log_size: int = 12) -> Column:
+    """Number of distinct non-NULL values by a theta sketch of 2**``log_size`` hashes.
+
+    The sketch keeps every value's hash until it is full, so counts below its size are
+    exact; above it they are off by about 1 / sqrt(size). Values are compared as text, with a
+    character in front because the sketch leaves out empty strings.
+    """
+    text = F.concat(F.lit("="), col_of(c).cast("string"))
+    return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(text, log_size))).cast("long")

@@ -1,6 +1,6 @@
 """Approximate reports: distinct buyers per day, delivery-time quantiles, heavy sellers.
 
-Sketches (HyperLogLog, quantile summaries) combine map-side into small
+Sketches (theta sketches, quantile summaries) combine map-side into small
 per-group states, so a hot day or state never ships its raw rows to one task.
 """
 
@@ -9,26 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import days_between, distinct_rows
+from emporium.functions.columns import days_between, distinct_estimate, distinct_rows
 from emporium.operators.insights import clean_state, person_orders
 
-# Estimates below this are recounted exactly, so small groups come out exact.
-EXACT_BELOW = 200
 
-
-def daily_distinct_buyers(orders: DataFrame, customers: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """day, buyers: estimated distinct people buying each purchase date (exact for small days)."""
+def daily_distinct_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """day, buyers: estimated distinct people buying each purchase date, in one pass."""
     pairs = person_orders(orders, customers).select(
         F.to_date("order_purchase_timestamp").alias("day"), "customer_unique_id"
     )
-    estimate = pairs.groupBy("day").agg(F.approx_count_distinct("customer_unique_id", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < EXACT_BELOW).select("day")
-    exact = pairs.join(small, "day", "left_semi").groupBy("day").agg(
-        F.count_distinct("customer_unique_id").alias("exact")
-    )
-    return estimate.join(exact, "day", "left").select(
-        "day", F.coalesce("exact", "estimate").cast("long").alias("buyers")
-    )
+    return pairs.groupBy("day").agg(distinct_estimate("customer_unique_id").alias("buyers"))
 
 
 def delivery_quantiles(orders: DataFrame, customers: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.workspace import ensure_checkpoint_dir
+from emporium.functions.graph import connected_components
+
+# Products of one order that are paired in one task, about.
+PAIRED_AT_ONCE = 500
 
 
 def order_product_sets(items: DataFrame) -> DataFrame:
@@ -22,7 +25,9 @@ def copurchase_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
 
     A pair cannot reach ``min_orders`` unless each of its products does, so
     products in fewer orders are dropped before the self-join on order_id; only
-    pairs of frequent products are ever formed.
+    pairs of frequent products are ever formed. An order of many products is split by a
+    hash of ``product_a`` into one part per PAIRED_AT_ONCE products; the other side of its
+    pairs is copied to every part.
     """
     baskets = order_product_sets(items)
     frequent = (
@@ -30,10 +35,14 @@ def copurchase_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
         .select("product_id")
     )
     kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    parts = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / PAIRED_AT_ONCE).cast("int").alias("parts"))
+    split = kept.join(parts, "order_id")
+    a = split.select("order_id", F.pmod(F.hash("product_id"), F.col("parts")).alias("part"), F.col("product_id").alias("product_a"))
+    b = split.select(
+        "order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product_id").alias("product_b")
+    )
     return (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "part"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
@@ -41,36 +50,20 @@ def copurchase_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
     )
 
 
-def copurchase_components(items: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+def copurchase_components(items: DataFrame) -> DataFrame:
     """product_id, component_id (smallest product_id in its set), component_size.
 
-    Products and orders form a bipartite graph (one edge per item), so no pairs
-    of products are built. Each round, every order takes the smallest label of
-    its products and every product the smallest label of its orders, until no
-    label changes. Lineage is cut with ``checkpoint()`` every few rounds.
+    Each product of an order is linked to the order's smallest product, which connects
+    the same products as all their pairs would.
     """
-    ensure_checkpoint_dir(items.sparkSession)
-    edges = order_product_sets(items).checkpoint()
-    labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id"))
-    rounds = 0
-    while True:
-        order_labels = edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("label"))
-        fresh = (
-            edges.join(order_labels, "order_id")
-            .groupBy("product_id")
-            .agg(F.min("label").alias("label"))
-        )
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            fresh = fresh.checkpoint()
-        changed = fresh.join(labels.withColumnRenamed("label", "old"), "product_id").where(
-            F.col("label") < F.col("old")
-        )
-        if changed.isEmpty():
-            labels = fresh
-            break
-        labels = fresh
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "product_id", F.col("label").alias("component_id"), "component_size"
+    baskets = order_product_sets(items)
+    first = baskets.groupBy("order_id").agg(F.min("product_id").alias("first"))
+    links = baskets.join(first, "order_id").select("product_id", "first").distinct()
+    found = connected_components(links, "product_id", "first")
+    labels = (
+        items.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+        .join(found, F.col("product_id") == F.col("node"), "left")
+        .select("product_id", F.coalesce("component", "product_id").alias("component_id"))
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("product_id", "component_id", "component_size")

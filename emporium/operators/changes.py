@@ -34,6 +34,7 @@ def backfill_column(df: DataFrame, name: str, dtype: T.DataType, value: Column,
     return df.withColumn(name, F.coalesce(F.col(name), F.when(condition, value.cast(dtype))))
 
 
+POINT_COLUMN = "geolocation_geom"
 POINT_TYPE = T.StructType([
     T.StructField("x", T.DoubleType()),
     T.StructField("y", T.DoubleType()),
@@ -49,7 +50,7 @@ def with_point(geolocation: DataFrame) -> DataFrame:
         F.lit(4326).alias("srid"),
     )
     both = F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull()
-    return backfill_column(geolocation, "geolocation_geom", POINT_TYPE, point, both)
+    return backfill_column(geolocation, POINT_COLUMN, POINT_TYPE, point, both)
 
 
 def existing_keys(parent: DataFrame, parent_column: str, keys: DataFrame, key_column: str) -> DataFrame:

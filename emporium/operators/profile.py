@@ -1,10 +1,8 @@
 """Column profiles: row count and, per column, nulls, distinct values, minimum and maximum.
 
-One aggregate pass per table computes every column's figures, with a HyperLogLog
-estimate of distinct values. Columns whose estimate is small then get an exact
-count in a second pass over just those columns (few distinct values combine well
-map-side), so small cardinalities are reported exactly. Only the profile itself,
-one row per column, is brought to the driver.
+One aggregate pass per table computes every column's figures, with a theta sketch
+for the distinct values. Only the profile itself, one row per column, is brought to
+the driver.
 """
 
 from __future__ import annotations
@@ -15,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.functions.columns import distinct_estimate
 
-# Estimates below this are replaced by exact counts.
-EXACT_BELOW = 1000
-# Relative standard deviation of the distinct-value estimate.
-ESTIMATE_RSD = 0.01
+# Up to 2**14 distinct values are counted exactly, more within about 1 %.
+SKETCH_LOG_SIZE = 14
 
 PROFILE_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -48,7 +45,7 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         c = F.col(f"`{f.name}`")
         exprs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
-            F.approx_count_distinct(c, ESTIMATE_RSD).alias(f"d{i}"),
+            distinct_estimate(c, SKETCH_LOG_SIZE).alias(f"d{i}"),
             F.min(c).alias(f"lo{i}"),
             F.max(c).alias(f"hi{i}"),
         ]
@@ -68,32 +65,12 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def exact_distinct_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """table_name, column_name, exact for the given columns, in one pass."""
-    counts = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"e{i}") for i, c in enumerate(columns)])
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"e{i}").cast("long").alias("exact"))
-        for i, c in enumerate(columns)
-    ])).alias("e")).select(F.lit(table).alias("table_name"), "e.column_name", "e.exact")
-
-
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Profiles of several tables in one report, small distinct counts made exact.
+    """Profiles of several tables in one report.
 
     Tables are profiled one at a time: each pass is one wide aggregate, and
     running them one after another keeps the generated code and the aggregation
     buffers of only one table in memory at once.
     """
-    rows = []
-    for name, df in tables.items():
-        profile = column_profile(df, name).collect()
-        small = [r["column_name"] for r in profile if r["distinct_count"] < EXACT_BELOW]
-        exact = {}
-        if small:
-            exact = {r["column_name"]: r["exact"] for r in exact_distinct_counts(df, name, small).collect()}
-        for r in profile:
-            values = r.asDict()
-            if r["column_name"] in exact:
-                values["distinct_count"] = exact[r["column_name"]]
-            rows.append(tuple(values[f.name] for f in PROFILE_SCHEMA.fields))
+    rows = [tuple(r) for name, df in tables.items() for r in column_profile(df, name).collect()]
     return spark.createDataFrame(rows, PROFILE_SCHEMA)

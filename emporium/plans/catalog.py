@@ -21,6 +21,16 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def build_category(spark: SparkSession, tables_dir: str, category: str) -> DataFrame:
+    """The catalog of one English category, from its own products' items and reviews alone."""
+    names = read_table(spark, tables_dir, "category_names")
+    own = names.where(F.col("product_category_name_english") == category)
+    products = read_table(spark, tables_dir, "products").join(own, "product_category_name", "left_semi")
+    items = read_table(spark, tables_dir, "order_items").join(products.select("product_id"), "product_id", "left_semi")
+    reviews = read_table(spark, tables_dir, "order_reviews").join(items.select("order_id"), "order_id", "left_semi")
+    return cat.product_catalog(products, own, items, reviews)
+
+
 def export_product_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one JSON catalog document per product and return the documents read back."""
     path = out_dir or new_run_dir(spark, "product_catalog")
@@ -84,7 +94,7 @@ EXPORT_PRODUCT_CATALOG_SQL = CATALOG_CTE + "SELECT * FROM catalog"
 
 def top_rated_in_category(spark: SparkSession, tables_dir: str, category: str = "electronics", k: int = 10) -> DataFrame:
     """The best-rated catalog documents of one English category."""
-    return cat.top_rated(build_catalog(spark, tables_dir), category, k)
+    return cat.top_rated(build_category(spark, tables_dir, category), category, k)
 
 
 TOP_RATED_IN_CATEGORY_SQL = CATALOG_CTE + """
@@ -98,7 +108,7 @@ def top_rated_with_min_sales(
     spark: SparkSession, tables_dir: str, category: str = "electronics", min_sales: int = 5, k: int = 20
 ) -> DataFrame:
     """The best-rated documents of one category among those with at least ``min_sales`` sales."""
-    return cat.top_rated(build_catalog(spark, tables_dir), category, k, min_sales=min_sales)
+    return cat.top_rated(build_category(spark, tables_dir, category), category, k, min_sales=min_sales)
 
 
 TOP_RATED_WITH_MIN_SALES_SQL = CATALOG_CTE + """

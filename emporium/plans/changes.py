@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporium.operators import changes
 from emporium.operators.integrity import union_all
 from emporium.schemas import SCHEMAS
 from emporium.sources.table_sets import version_path, write_table_set
-from emporium.sources.tables import read_table, read_tables
+from emporium.sources.tables import read_table, read_tables, table_path
 from emporium.workspace import new_run_dir
 
 ORDER_TABLES = ("store_orders", "order_items", "order_payments", "order_reviews")
@@ -137,9 +138,16 @@ def merge_orders(spark: SparkSession, stored: DataFrame, batch: DataFrame, out_r
 
 
 def migrate_geolocation_points(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Add and fill the point column of the coordinate samples; return the written table."""
+    """Add and fill the point column of the coordinate samples; return the written table.
+
+    A table that has the column already is read with it, and its points stay.
+    """
     root = out_root or new_run_dir(spark, "geolocation_points")
-    migrated = changes.with_point(read_table(spark, tables_dir, "geolocation"))
+    path = table_path(tables_dir, "geolocation")
+    stored = spark.read.parquet(path).schema
+    kept = [f for f in stored.fields if f.name == changes.POINT_COLUMN]
+    schema = T.StructType([*SCHEMAS["geolocation"].fields, *kept])
+    migrated = changes.with_point(spark.read.schema(schema).parquet(path))
     version = write_table_set(spark, root, {"geolocation": migrated})
     return spark.read.parquet(version_path(root, version, "geolocation"))
 

@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from emporium.schemas import LOAD_ORDER, LOAD_REFERENCES, PRIMARY_KEYS, SCHEMAS, STRING_LIMITS, foreign_key
 from emporium.sources.csv import read_csv_text, typed_columns
-from emporium.sources.table_sets import commit_version, version_path
-from emporium.operators.integrity import union_all
+from emporium.sources.table_sets import commit_version, committed_paths, new_version, read_committed, version_path
+from emporium.workspace import ensure_checkpoint_dir
 
 
 def _reason(condition: Column, code: str) -> Column:
@@ -135,60 +135,71 @@ def rejected_rows(validated: DataFrame, table: str) -> DataFrame:
     return validated.where(~F.col("accepted")).select(*SCHEMAS[table].fieldNames(), "reasons")
 
 
-def validate_order_batch(batch_text: DataFrame, stored_orders: DataFrame, customers: DataFrame) -> DataFrame:
+def validate_order_batch(
+    batch_text: DataFrame, stored_orders: DataFrame, customers: DataFrame, quarantine_dir: str
+) -> DataFrame:
     """Each incoming order row (as text) with ``accepted`` and its sorted ``reasons``.
 
     Keys already stored, and all but the first of a batch's rows sharing a key
-    (ordered by their text), are duplicates; customer ids must exist.
+    (ordered by their text), are duplicates; customer ids must exist. Rejected rows
+    are written with their reasons to ``quarantine_dir`` before the report is returned.
     """
+    ensure_checkpoint_dir(batch_text.sparkSession)
     checked = validate(
         batch_text,
         "store_orders",
         parents={"fk_orders_customers": customers.select("customer_id")},
         stored_keys=stored_orders.select("order_id"),
         dedupe_among="all",
-    )
+    ).checkpoint()
+    rejected_rows(checked, "store_orders").write.parquet(quarantine_dir)
     return checked.select(*SCHEMAS["store_orders"].fieldNames(), "accepted", "reasons")
 
 
-def load_tables(
-    spark: SparkSession, csv_paths: Mapping[str, str], root: str
-) -> tuple[str, DataFrame]:
-    """Validate nine CSV exports parents first and store the typed tables as one version.
+def stored_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of the store with its declared schema; without rows while the store lacks it."""
+    if table not in committed_paths(spark, root):
+        return spark.createDataFrame([], SCHEMAS[table])
+    return read_committed(spark, root, table, SCHEMAS[table])
 
-    Each table's references are checked against the rows already kept for its
-    parent, read back from where they were written. Rejected rows are stored
-    with their reasons under ``rejected/``. Returns the committed version and a
-    report: table_name, rows_read, rows_kept, rows_rejected.
-    """
-    from emporium.sources.table_sets import new_version
 
+def deliver(spark: SparkSession, texts: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Validate a delivery of rows as text and add what passes to the store under ``root``.
+
+    Tables are taken parents first; a parent may be stored already or be kept in the same
+    delivery. Rows whose key is stored are rejected. Tables are created with the first rows
+    for them. Rejected rows are stored with their reasons under ``rejected/``. Everything
+    becomes readable at once, with the commit at the end; a delivery that stops before it
+    leaves the store as it was. Returns a row for each of the nine tables: table_name,
+    rows_read, rows_kept, rows_rejected, rows_stored.
+    """
+    ensure_checkpoint_dir(spark)
     version = new_version()
-    kept: dict[str, DataFrame] = {}
-    reports = []
+    now = {table: stored_table(spark, root, table) for table in LOAD_ORDER}
+    report = []
     for table in LOAD_ORDER:
-        text = read_csv_text(spark, csv_paths[table], table)
-        parents = {
-            name: kept[foreign_key(name).parent].select(foreign_key(name).parent_column)
-            for name in LOAD_REFERENCES
-            if foreign_key(name).child == table
-        }
-        checked = validate(text, table, parents=parents)
-        path = version_path(root, version, table)
-        accepted_rows(checked, table).write.parquet(path)
-        rejected_rows(checked, table).write.parquet(f"{root}/rejected/{version}/{table}")
-        kept[table] = spark.read.schema(SCHEMAS[table]).parquet(path)
-        reports.append(
-            spark.read.schema(SCHEMAS[table]).parquet(path).agg(F.count(F.lit(1)).alias("rows_kept"))
-            .select(F.lit(table).alias("table_name"), "rows_kept")
-            .join(
-                spark.read.parquet(f"{root}/rejected/{version}/{table}").agg(F.count(F.lit(1)).alias("rows_rejected"))
-                .select(F.lit(table).alias("table_name"), "rows_rejected"),
-                "table_name",
-            )
-        )
-    commit_version(spark, root, version, list(LOAD_ORDER))
-    report = union_all(reports).select(
-        "table_name", (F.col("rows_kept") + F.col("rows_rejected")).alias("rows_read"), "rows_kept", "rows_rejected"
+        before = now[table].count()
+        read = kept = 0
+        if table in texts:
+            parents = {
+                name: now[foreign_key(name).parent].select(foreign_key(name).parent_column)
+                for name in LOAD_REFERENCES
+                if foreign_key(name).child == table
+            }
+            stored_keys = now[table] if before else None
+            checked = validate(texts[table], table, parents=parents, stored_keys=stored_keys).checkpoint()
+            path = version_path(root, version, table)
+            accepted_rows(checked, table).write.parquet(path)
+            rejected_rows(checked, table).write.parquet(f"{root}/rejected/{version}/{table}")
+            now[table] = now[table].unionByName(spark.read.schema(SCHEMAS[table]).parquet(path))
+            read, kept = checked.agg(F.count(F.lit(1)), F.count_if("accepted")).first()
+        report.append((table, read, kept, read - kept, before + kept))
+    commit_version(spark, root, version, [t for t in LOAD_ORDER if t in texts], extend=True)
+    return spark.createDataFrame(
+        report, "table_name string, rows_read long, rows_kept long, rows_rejected long, rows_stored long"
     )
-    return version, report
+
+
+def load_tables(spark: SparkSession, csv_paths: Mapping[str, str], root: str) -> DataFrame:
+    """Validate CSV exports and store them as typed tables; see ``deliver`` for the report."""
+    return deliver(spark, {table: read_csv_text(spark, path, table) for table, path in csv_paths.items()}, root)
