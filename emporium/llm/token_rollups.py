@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.sources.table_sets import path_exists
+
 GROUP = ["source", "lang", "tokenizer"]
 SIGNED = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
-
-
 def _committed(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
     """Rows of the table's committed batches; no rows before the first commit."""
-    if not _exists(spark, f"{store}/commits"):
+    if not path_exists(spark, f"{store}/commits"):
         return spark.createDataFrame([], schema)
     commits = spark.read.schema("done boolean, batch string").parquet(f"{store}/commits").select("batch").distinct()
     return spark.read.schema(schema).parquet(f"{store}/{table}").join(commits, "batch", "left_semi")
@@ -38,7 +35,7 @@ def apply_batch(spark: SparkSession, store: str, batch: str, changes: DataFrame,
     one key in a batch, a deletion gives way and the largest count then wins. Deleting an
     unknown document changes nothing, and a missing count is 0. NULL is a key, source or language like any other.
     """
-    if _exists(spark, f"{store}/commits/batch={batch}/_SUCCESS"):
+    if path_exists(spark, f"{store}/commits/batch={batch}/_SUCCESS"):
         return False
     kind = dict(changes.dtypes)[key]
     rows_schema = f"_key {kind}, {SIGNED}"
