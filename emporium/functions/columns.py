@@ -66,18 +66,31 @@ def month_text(ts: str | Column) -> Column:
     return F.date_format(F.to_date(col_of(ts)), "yyyy-MM")
 
 
-def distinct_rows(df: DataFrame, table: str | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop exact repeats over the columns the caller kept.
 
     Callers select only the columns they need first, so the shuffle carries
     those alone. Grouping on all kept columns plans as a hash aggregate with
     map-side combining; deduplicating on key columns only would need ``first()``
-    over strings, which falls back to a sort-based aggregate. ``table`` is
-    accepted for readability at call sites.
+    over strings, which falls back to a sort-based aggregate.
     """
     return df.dropDuplicates()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row. Each value is written with its length, a NULL as such."""
+    values = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values]), 256)
+
+
+def distinct_rows_keeping(df: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each distinct whole row.
+
+    Only these columns and a digest are shuffled, not the row's long texts.
+    """
+    return df.select(*columns, row_digest(df).alias("_row")).dropDuplicates().drop("_row")
+
+
 def first_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """For each key, the row that sorts first by all its columns (ascending, NULLs last).
 

@@ -24,8 +24,7 @@ def daily_distinct_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def delivery_quantiles(orders: DataFrame, customers: DataFrame, accuracy: int = 10000) -> DataFrame:
     """state, orders, p50_days, p90_days of approval-to-delivery days (quantile summaries)."""
     spans = (
-        distinct_rows(orders.select("order_id", "customer_id", "order_approved_at", "order_delivered_customer_date"),
-                      "store_orders")
+        distinct_rows(orders.select("order_id", "customer_id", "order_approved_at", "order_delivered_customer_date"))
         .where(F.col("order_approved_at").isNotNull() & F.col("order_delivered_customer_date").isNotNull())
         .join(customers.select("customer_id", clean_state("customer_state").alias("state")), "customer_id")
         .select("state", days_between("order_delivered_customer_date", "order_approved_at").alias("d"))

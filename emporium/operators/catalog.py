@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.functions.columns import distinct_rows, first_row_per_key, rounded_mean_2
+from emporium.functions.columns import distinct_rows, distinct_rows_keeping, first_row_per_key, rounded_mean_2
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("_id", T.StringType()),
@@ -66,7 +66,7 @@ def order_products(items: DataFrame) -> DataFrame:
 def sales_per_product(items: DataFrame) -> DataFrame:
     """Distinct item rows naming each product (orphan orders included)."""
     return (
-        distinct_rows(items.select("order_id", "order_item_id", "product_id"), "order_items")
+        distinct_rows(items.select("order_id", "order_item_id", "product_id"))
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("total_sales"))
@@ -76,7 +76,7 @@ def sales_per_product(items: DataFrame) -> DataFrame:
 def review_stats_per_order(reviews: DataFrame) -> DataFrame:
     """Per order: distinct review rows, and count and sum of their non-NULL scores."""
     return (
-        distinct_rows(reviews)
+        distinct_rows_keeping(reviews, "order_id", "review_score")
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("reviews"),

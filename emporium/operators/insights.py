@@ -16,6 +16,7 @@ from emporium.functions.columns import (
     EXACT_SUM_TYPE,
     days_between,
     distinct_rows,
+    distinct_rows_keeping,
     mean_days,
     month_text,
     seconds_between,
@@ -31,8 +32,7 @@ def clean_state(c: str) -> F.Column:
 def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """state, delivered_orders, avg_delivery_days over orders with approval and delivery times."""
     spans = (
-        distinct_rows(orders.select("order_id", "customer_id", "order_approved_at", "order_delivered_customer_date"),
-                      "store_orders")
+        distinct_rows(orders.select("order_id", "customer_id", "order_approved_at", "order_delivered_customer_date"))
         .where(F.col("order_approved_at").isNotNull() & F.col("order_delivered_customer_date").isNotNull())
         .join(customers.select("customer_id", clean_state("customer_state").alias("state")), "customer_id")
         .select("state", seconds_between("order_delivered_customer_date", "order_approved_at").alias("s"))
@@ -44,7 +44,7 @@ def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: item_lines, orders, revenue, delivered_orders, late_orders, late_rate, avg_review_score."""
-    rows = distinct_rows(items.select("order_id", "order_item_id", "seller_id", "price"), "order_items").where(
+    rows = distinct_rows(items.select("order_id", "order_item_id", "seller_id", "price")).where(
         F.col("seller_id").isNotNull()
     )
     sales = rows.groupBy("seller_id").agg(
@@ -54,9 +54,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     )
     seller_orders = rows.select("seller_id", "order_id").distinct()
     delivered = distinct_rows(
-        orders.select("order_id", "order_status", "order_delivered_customer_date", "order_estimated_delivery_date"),
-        "store_orders",
-    ).where((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()).select(
+        orders.select("order_id", "order_status", "order_delivered_customer_date", "order_estimated_delivery_date")).where((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()).select(
         "order_id",
         F.coalesce(
             F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False)
@@ -65,7 +63,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     delivery = seller_orders.join(delivered, "order_id").groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("delivered_orders"), F.count_if("late").alias("late_orders")
     )
-    per_order_reviews = distinct_rows(reviews).groupBy("order_id").agg(
+    per_order_reviews = distinct_rows_keeping(reviews, "order_id", "review_score").groupBy("order_id").agg(
         F.count("review_score").alias("scored"), F.sum(F.col("review_score").cast("long")).alias("score_sum")
     )
     rating = seller_orders.join(per_order_reviews, "order_id").groupBy("seller_id").agg(
@@ -86,7 +84,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
 
 def seller_revenue_ranking(items: DataFrame, k: int = 20) -> DataFrame:
     """rank, seller_id, revenue, item_lines, orders for the ``k`` sellers with the most revenue."""
-    rows = distinct_rows(items.select("order_id", "order_item_id", "seller_id", "price"), "order_items").where(
+    rows = distinct_rows(items.select("order_id", "order_item_id", "seller_id", "price")).where(
         F.col("seller_id").isNotNull()
     )
     order = [F.desc_nulls_last("revenue"), F.asc("seller_id")]
@@ -105,7 +103,7 @@ def seller_revenue_ranking(items: DataFrame, k: int = 20) -> DataFrame:
 
 
 def _dated_orders(orders: DataFrame, *columns: str) -> DataFrame:
-    return distinct_rows(orders.select("order_id", "order_purchase_timestamp", *columns), "store_orders").where(
+    return distinct_rows(orders.select("order_id", "order_purchase_timestamp", *columns)).where(
         F.col("order_purchase_timestamp").isNotNull()
     )
 
@@ -113,8 +111,7 @@ def _dated_orders(orders: DataFrame, *columns: str) -> DataFrame:
 def monthly_category_revenue(items: DataFrame, orders: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """month, category_en, revenue, freight, item_lines over items of dated orders."""
     rows = distinct_rows(
-        items.select("order_id", "order_item_id", "product_id", "price", "freight_value"), "order_items"
-    )
+        items.select("order_id", "order_item_id", "product_id", "price", "freight_value"))
     dated = _dated_orders(orders).select("order_id", month_text("order_purchase_timestamp").alias("month"))
     english = products.select("product_id", "product_category_name").join(
         translation.select("product_category_name", F.col("product_category_name_english").alias("category_en")),
@@ -135,7 +132,7 @@ def monthly_category_revenue(items: DataFrame, orders: DataFrame, products: Data
 
 def payment_type_monthly_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """month, payment_type, payments, value, orders, avg_installments over payments of dated orders."""
-    rows = distinct_rows(payments, "order_payments")
+    rows = distinct_rows(payments)
     dated = _dated_orders(orders).select("order_id", month_text("order_purchase_timestamp").alias("month"))
     return (
         rows.join(dated, "order_id")
@@ -195,7 +192,7 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def rfm_segments(orders: DataFrame, items: DataFrame, customers: DataFrame, as_of: dt.date = dt.date(2018, 11, 1)) -> DataFrame:
     """Recency, frequency and spend per person, each scored 1..5 by equal-size groups."""
     owned = person_orders(orders, customers)
-    spend = distinct_rows(items.select("order_id", "order_item_id", "price"), "order_items").groupBy("order_id").agg(
+    spend = distinct_rows(items.select("order_id", "order_item_id", "price")).groupBy("order_id").agg(
         F.sum(F.col("price").cast(EXACT_SUM_TYPE)).alias("spend")
     )
     persons = (
@@ -221,11 +218,13 @@ def rfm_segments(orders: DataFrame, items: DataFrame, customers: DataFrame, as_o
 
 
 def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    """bucket, reviews, avg_score, low_share by lateness of delivery against the estimate."""
-    rows = distinct_rows(reviews).where(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    """bucket, reviews, avg_score, low_share by lateness of delivery against the estimate.
+
+    Delivered orders without an estimated date count as late_8_plus.
+    """
+    rows = distinct_rows_keeping(reviews, "order_id", "review_score").where(F.col("review_score").isNotNull())
     timing = distinct_rows(
-        orders.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date"), "store_orders"
-    )
+        orders.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date"))
     late_days = F.ceil(days_between("order_delivered_customer_date", "order_estimated_delivery_date"))
     bucket = (
         F.when(F.col("order_delivered_customer_date").isNull(), F.lit("undelivered"))
@@ -249,8 +248,8 @@ def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 def category_state_rollup(items: DataFrame, orders: DataFrame, customers: DataFrame,
                           products: DataFrame, translation: DataFrame) -> DataFrame:
     """level, state, category_en, revenue, item_lines with state subtotals and a grand total."""
-    rows = distinct_rows(items.select("order_id", "order_item_id", "product_id", "price"), "order_items")
-    owners = distinct_rows(orders.select("order_id", "customer_id"), "store_orders").join(
+    rows = distinct_rows(items.select("order_id", "order_item_id", "product_id", "price"))
+    owners = distinct_rows(orders.select("order_id", "customer_id")).join(
         customers.select("customer_id", clean_state("customer_state").alias("state")), "customer_id"
     )
     english = products.select("product_id", "product_category_name").join(

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import distinct_rows, seconds_between
+from emporium.functions.columns import distinct_rows, distinct_rows_keeping, seconds_between
 from emporium.schemas import (
     CHECK_RULES,
     FOREIGN_KEYS,
@@ -159,8 +159,8 @@ def order_child_counts(orders: DataFrame, items: DataFrame, payments: DataFrame,
     one-to-one on order_id and share its hash partitioning.
     """
     keys = orders.select("order_id").distinct()
-    item_lines = distinct_rows(items).groupBy("order_id").agg(F.count(F.lit(1)).alias("item_lines"))
-    payment_rows = distinct_rows(payments).groupBy("order_id").agg(F.count(F.lit(1)).alias("payment_rows"))
+    item_lines = distinct_rows_keeping(items, "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("item_lines"))
+    payment_rows = distinct_rows_keeping(payments, "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("payment_rows"))
     review_ids = reviews.groupBy("order_id").agg(F.count_distinct("review_id").alias("reviews"))
     return (
         keys.join(item_lines, "order_id", "left")
@@ -204,7 +204,7 @@ def timeline_anomalies(orders: DataFrame) -> DataFrame:
         for kind, later, earlier in TIMELINE_RULES
     ])
     return (
-        distinct_rows(orders.select("order_id", *sorted(cols)), "store_orders")
+        distinct_rows(orders.select("order_id", *sorted(cols)))
         .select("order_id", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("a"))
         .select("order_id", "a.anomaly", "a.gap_seconds")
     )

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.functions.columns import distinct_rows
+from emporium.functions.columns import distinct_rows, distinct_rows_keeping
 from emporium.schemas import SCHEMAS
 
 
 def with_purchase_dates(orders: DataFrame) -> DataFrame:
     """Distinct orders plus purchase_date and purchase_month ('yyyy-MM'), NULL when undated."""
     day = F.to_date("order_purchase_timestamp")
-    return distinct_rows(orders, "store_orders").select(
+    return distinct_rows(orders).select(
         *orders.columns, day.alias("purchase_date"), F.date_format(day, "yyyy-MM").alias("purchase_month")
     )
 
@@ -103,10 +103,10 @@ def order_money_totals(orders: DataFrame, items: DataFrame, payments: DataFrame)
     money = F.coalesce(F.col("price"), F.lit(0.0)).cast("decimal(38,6)") + F.coalesce(
         F.col("freight_value"), F.lit(0.0)
     ).cast("decimal(38,6)")
-    item_agg = distinct_rows(items, "order_items").groupBy("order_id").agg(
+    item_agg = distinct_rows_keeping(items, "order_id", "price", "freight_value").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_lines"), F.sum(money).alias("items_value")
     )
-    pay_agg = distinct_rows(payments, "order_payments").groupBy("order_id").agg(
+    pay_agg = distinct_rows_keeping(payments, "order_id", "payment_value").groupBy("order_id").agg(
         F.sum(F.col("payment_value").cast("decimal(38,6)")).alias("payments_value")
     )
     return (
@@ -138,6 +138,6 @@ def colocated_order_summary(orders: DataFrame, items: DataFrame, payments: DataF
 def delivered_extract(orders: DataFrame) -> DataFrame:
     """order_id, order_approved_at, order_delivered_customer_date of distinct orders with both times."""
     cols = ["order_id", "order_approved_at", "order_delivered_customer_date"]
-    return distinct_rows(orders.select(*cols), "store_orders").where(
+    return distinct_rows(orders.select(*cols)).where(
         F.col("order_approved_at").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
     )

@@ -15,29 +15,37 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StandardScaler, StopWordsRemover, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import days_between, distinct_rows
 from emporium.functions.geo import haversine_km
 from emporium.operators.geo import order_seller_distances
+from emporium.workspace import ensure_checkpoint_dir
 
 
 def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame,
                 points: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """One row per distinct stored order with delivery, money, size and distance facts."""
-    o = distinct_rows(orders, "store_orders").select(
+    """One row per distinct stored order with delivery, money, size, distance and seller location facts.
+
+    The location is the mean of those of the order's item lines.
+    """
+    places = sellers.join(points, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")).select(
+        "seller_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
+    )
+    o = distinct_rows(orders).select(
         "order_id", "customer_id", "order_purchase_timestamp", "order_approved_at",
         "order_delivered_customer_date", "order_estimated_delivery_date",
     )
-    rows = distinct_rows(items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
-                         "order_items")
+    rows = distinct_rows(items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"))
     if products is not None:
         rows = rows.join(products.select("product_id", "product_weight_g"), "product_id", "left")
     else:
         rows = rows.withColumn("product_weight_g", F.lit(None).cast("double"))
-    money = rows.groupBy("order_id").agg(
+    money = rows.join(places, "seller_id", "left").groupBy("order_id").agg(
+        F.avg("s_lat").alias("s_lat"),
+        F.avg("s_lng").alias("s_lng"),
         F.count(F.lit(1)).alias("item_lines"),
         F.sum("price").alias("price_total"),
         F.sum("freight_value").alias("freight_total"),
@@ -60,6 +68,12 @@ def _filled(df: DataFrame, columns: list[str]) -> DataFrame:
     return out
 
 
+def _computed_once(features: DataFrame) -> DataFrame:
+    """The feature table read back from the shared folder, for the passes of fitting and evaluation."""
+    ensure_checkpoint_dir(features.sparkSession)
+    return features.checkpoint()
+
+
 def low_review_risk(facts: DataFrame, reviews: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Train on orders purchased before ``cutoff`` to predict a review score of 2 or lower; evaluate after.
 
@@ -75,7 +89,7 @@ def low_review_risk(facts: DataFrame, reviews: DataFrame, cutoff: dt.datetime) -
         .withColumn("undelivered", F.col("order_delivered_customer_date").isNull().cast("double"))
     )
     numeric = ["delay_days", "delivery_days", "freight_total", "price_total", "item_lines", "sellers", "distance_km"]
-    data = _filled(labelled, numeric)
+    data = _computed_once(_filled(labelled, numeric))
     features = numeric + [f"{c}_missing" for c in numeric] + ["undelivered"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
@@ -95,10 +109,11 @@ def low_review_risk(facts: DataFrame, reviews: DataFrame, cutoff: dt.datetime) -
     )
 
 
-def delivery_forecast(facts: DataFrame, customers: DataFrame, sellers: DataFrame, points: DataFrame,
-                      cutoff: dt.datetime, seed: int = 42) -> DataFrame:
+def delivery_forecast(facts: DataFrame, customers: DataFrame, points: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Train on orders purchased before ``cutoff`` to predict approval-to-delivery days; evaluate after.
 
+    The elastic net drops facts that explain next to nothing, so that without any signal
+    the forecast is the mean.
     Returns one row: train_rows, test_rows, rmse, mae, baseline_rmse (predicting the training mean).
     """
     cust = customers.select("customer_id", "customer_zip_code_prefix").join(
@@ -114,13 +129,13 @@ def delivery_forecast(facts: DataFrame, customers: DataFrame, sellers: DataFrame
         .withColumn("weekday", F.dayofweek("order_purchase_timestamp").cast("double"))
         .withColumn("promised_days", days_between("order_estimated_delivery_date", "order_purchase_timestamp"))
     )
-    numeric = ["c_lat", "c_lng", "distance_km", "freight_total", "weight_total", "price_total", "item_lines",
+    numeric = ["c_lat", "c_lng", "s_lat", "s_lng", "distance_km", "freight_total", "weight_total", "price_total", "item_lines",
                "month", "weekday", "promised_days"]
-    data = _filled(data, numeric)
+    data = _computed_once(_filled(data, numeric))
     features = numeric + [f"{c}_missing" for c in numeric]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=seed),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.5, elasticNetParam=0.5),
     ])
     before = F.col("order_purchase_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
     train, test = data.where(before), data.where(~before)
@@ -154,6 +169,7 @@ def review_sentiment(reviews: DataFrame, cutoff: dt.datetime) -> DataFrame:
         .select("review_creation_date", "review_comment_message",
                 (F.col("review_score") >= 4).cast("double").alias("label"))
     )
+    data = _computed_once(data)
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="review_comment_message", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
                        toLowercase=True),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emporium.functions.columns import (
     EXACT_SUM_TYPE,
     distinct_rows,
+    distinct_rows_keeping,
     mean_days,
     seconds_between,
 )
@@ -22,13 +23,13 @@ from emporium.functions.columns import (
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """One row per order_id with the given columns (stored copies collapse to one)."""
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return distinct_rows(orders.select(*cols), "store_orders")
+    return distinct_rows(orders.select(*cols))
 
 
 def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
     """One row per (order_id, order_item_id) with the given columns."""
     cols = ["order_id", "order_item_id", *[c for c in columns if c not in ("order_id", "order_item_id")]]
-    return distinct_rows(items.select(*cols), "order_items")
+    return distinct_rows(items.select(*cols))
 
 
 def order_item_totals(items: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def top_products(items: DataFrame, products: DataFrame, k: int = 10) -> DataFram
 def review_distribution(reviews: DataFrame) -> DataFrame:
     """Distinct review rows per score, NULL included, presented by score ascending, NULL last."""
     return (
-        distinct_rows(reviews)
+        distinct_rows_keeping(reviews, "review_score")
         .groupBy("review_score")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .orderBy(F.asc_nulls_last("review_score"))

@@ -32,7 +32,7 @@ def low_review_risk_model(spark: SparkSession, tables_dir: str, cutoff: dt.datet
 def delivery_days_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = EVALUATION_START) -> DataFrame:
     """Train a delivery-days regressor on earlier orders; report its held-out error."""
     t, points, facts = _facts(spark, tables_dir, with_products=True)
-    return models.delivery_forecast(facts, t["customers"], t["sellers"], points, cutoff)
+    return models.delivery_forecast(facts, t["customers"], points, cutoff)
 
 
 def review_text_sentiment(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = EVALUATION_START) -> DataFrame:

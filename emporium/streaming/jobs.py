@@ -8,9 +8,11 @@ repeating rows:
   micro-batch's files visible exactly once;
 * running counts are written by ``foreachBatch`` into one folder per batch id,
   overwritten if that batch is replayed, and read back as the latest value per
-  key (``latest_counts``);
+  key (``latest_counts``); ``fold_batches`` sums up the batches so far in a snapshot, so that
+  readers need only that and later batches;
 * exact repeats are dropped with ``dropDuplicates`` whose keys stay in the state
-  store, so a repeat is recognized however late it arrives.
+  store, so a repeat is recognized however late it arrives. Rows with long texts are
+  told apart by a digest.
 
 ``run`` starts a query, processes everything available and stops; an
 always-on deployment starts the same query with a processing-time trigger.
@@ -24,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emporium.functions.columns import days_between, rounded_mean_2
+from emporium.functions.columns import days_between, row_digest, rounded_mean_2
+from emporium.sources.table_sets import path_exists
 
 
 @dataclass(frozen=True)
@@ -55,17 +58,52 @@ def _write_batch_counts(path: str):
     return write
 
 
-def latest_counts(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest value per key written by ``_write_batch_counts`` (batch id read from the folder name)."""
-    try:
-        updates = spark.read.schema(schema + ", batch_id long").parquet(path)
-    except Exception:
+def written_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows with their ``batch_id``: those of the newest snapshot and of all later batches."""
+    schema = f"{schema}, batch_id long"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    batches = spark.read.schema(schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}_snapshots")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    made = [s.getPath() for s in files.listStatus(folder)] if files.exists(folder) else []
+    done = [int(p.getName()) for p in made if path_exists(spark, f"{p}/_SUCCESS")]
+    if not done:
+        return batches
+    snapshot = spark.read.schema(schema).parquet(f"{path}_snapshots/{max(done)}")
+    return snapshot.unionByName(batches.where(F.col("batch_id") > max(done)))
+
+
+def newest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the values of the last batch that has it, with that batch's id."""
+    values = [c for c in updates.columns if c not in keys]
     newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def summed_values(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the sums over all batches, with the last batch's id."""
+    values = [c for c in updates.columns if c not in [*keys, "batch_id"]]
+    return updates.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values], F.max("batch_id").alias("batch_id"))
+
+
+def fold_batches(spark: SparkSession, path: str, keys: list[str], schema: str, fold=newest_values) -> None:
+    """Write a snapshot of all batches but the newest, which a restarted query may write again.
+
+    The batches stay where they are; readers no longer open those that a snapshot holds.
+    """
+    batches = written_batches(spark, path, schema)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    if newest:
+        upto = newest - 1
+        fold(batches.where(F.col("batch_id") <= upto), keys).write.mode("overwrite").parquet(f"{path}_snapshots/{upto}")
+
+
+def latest_counts(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest value per key written by ``_write_batch_counts``."""
+    return newest_values(written_batches(spark, path, schema), keys).drop("batch_id")
+
+
 # ----------------------------------------------------------------- orders
 
 
@@ -156,7 +194,8 @@ def orders_with_items(orders: DataFrame, items: DataFrame, paths: StreamPaths,
 
 def review_score_counts(reviews: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Running count of distinct review rows per score, NULL included."""
-    counts = reviews.dropDuplicates().groupBy("review_score").agg(F.count(F.lit(1)).alias("cnt"))
+    rows = reviews.select("review_score", row_digest(reviews).alias("row")).dropDuplicates(["row"])
+    counts = rows.groupBy("review_score").agg(F.count(F.lit(1)).alias("cnt"))
     return (
         counts.writeStream.outputMode("update")
         .foreachBatch(_write_batch_counts(paths.output))
@@ -185,8 +224,10 @@ def product_metrics_streams(items: DataFrame, reviews: DataFrame, paths: StreamP
     pairs = items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull()).select(
         "order_id", "product_id"
     ).dropDuplicates(["order_id", "product_id"])
-    rated = reviews.dropDuplicates().where(F.col("order_id").isNotNull()).select(
-        F.col("order_id").alias("r_order_id"), "review_id", "review_score"
+    rated = (
+        reviews.where(F.col("order_id").isNotNull())
+        .select(F.col("order_id").alias("r_order_id"), "review_score", row_digest(reviews).alias("row"))
+        .dropDuplicates(["row"]).drop("row")
     )
     matches = pairs.join(rated, F.col("order_id") == F.col("r_order_id"), "inner").select(
         "product_id", "review_score"
@@ -218,18 +259,14 @@ def product_metrics_streams(items: DataFrame, reviews: DataFrame, paths: StreamP
     return [q1, q2]
 
 
+RATING_DELTAS = "product_id string, reviews long, scored long, score_sum long"
+
+
 def current_product_metrics(spark: SparkSession, products: DataFrame, paths: StreamPaths) -> DataFrame:
     """product_id, total_sales, total_reviews, average_rating from what the streams have written."""
     sales = latest_counts(spark, f"{paths.root}/sales", ["product_id"], "product_id string, total_sales long")
-    try:
-        deltas = spark.read.schema(
-            "product_id string, reviews long, scored long, score_sum long, batch_id long"
-        ).parquet(f"{paths.root}/rating_deltas").drop("batch_id")
-    except Exception:
-        deltas = spark.createDataFrame([], "product_id string, reviews long, scored long, score_sum long")
-    ratings = deltas.groupBy("product_id").agg(
-        F.sum("reviews").alias("total_reviews"), F.sum("scored").alias("scored"), F.sum("score_sum").alias("score_sum")
-    )
+    deltas = written_batches(spark, f"{paths.root}/rating_deltas", RATING_DELTAS)
+    ratings = summed_values(deltas, ["product_id"]).withColumnRenamed("reviews", "total_reviews").drop("batch_id")
     return (
         products.select("product_id")
         .join(sales, "product_id", "left")
@@ -246,6 +283,7 @@ def current_product_metrics(spark: SparkSession, products: DataFrame, paths: Str
 __all__ = [
     "StreamPaths",
     "current_product_metrics",
+    "fold_batches",
     "daily_order_counts",
     "late_delivery_alerts",
     "latest_counts",

@@ -17,6 +17,7 @@ from oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 from emporium.plans import streams
 from emporium.sources.tables import read_table
+from emporium.streaming import jobs
 
 
 def _split_feed(spark, tables_dir, feed_dir, name, cut_column, cut):
@@ -55,7 +56,7 @@ def test_restart_resumes_without_loss_or_doubling(spark, small_tables):
                                "2017-12-01 00:00:00")
     read_table(spark, small_tables, "products").write.parquet(f"{feed}/products.parquet")
 
-    jobs = {
+    streamed = {
         "orders": (streams.stream_orders_to_table, streams.STREAM_ORDERS_TO_TABLE_SQL),
         "daily": (streams.stream_daily_order_counts, streams.STREAM_DAILY_ORDER_COUNTS_SQL),
         "scores": (streams.stream_review_score_counts, streams.STREAM_REVIEW_SCORE_COUNTS_SQL),
@@ -63,7 +64,7 @@ def test_restart_resumes_without_loss_or_doubling(spark, small_tables):
         "joined": (streams.stream_orders_with_items, streams.STREAM_ORDERS_WITH_ITEMS_SQL),
         "metrics": (streams.stream_product_metrics, streams.STREAM_PRODUCT_METRICS_SQL),
     }
-    for key, (job, _) in jobs.items():
+    for key, (job, _) in streamed.items():
         job(spark, feed, root=f"{work}/{key}").count()
 
     orders_rest.repartition(2).write.mode("append").parquet(f"{feed}/store_orders.parquet")
@@ -74,6 +75,22 @@ def test_restart_resumes_without_loss_or_doubling(spark, small_tables):
                   for n in ("store_orders", "order_items", "order_reviews", "products")}
     everything["category_names"] = read_table(spark, small_tables, "category_names")
     con = _duck_over(everything)
-    for key, (job, sql) in jobs.items():
+    for key, (job, sql) in streamed.items():
         got = rows_of_spark(job(spark, feed, root=f"{work}/{key}"))
         assert_same_rows(got, rows_of_sql(con, sql))
+
+
+def test_snapshots_give_the_same_counts(spark, tmp_path):
+    path, schema = str(tmp_path / "counts"), "k string, n long"
+    write = jobs._write_batch_counts(path)
+    expected = {}
+    for batch, rows in enumerate([[("a", 1), (None, 2)], [("b", 5)], [("a", 7)], [("c", 1), ("b", 6)]]):
+        write(spark.createDataFrame(rows, schema), batch)
+        expected |= dict(rows)
+        assert {r["k"]: r["n"] for r in jobs.latest_counts(spark, path, ["k"], schema).collect()} == expected
+        jobs.fold_batches(spark, path, ["k"], schema)
+        # A batch that was written but not committed is written again after a restart.
+        write(spark.createDataFrame(rows, schema), batch)
+        assert {r["k"]: r["n"] for r in jobs.latest_counts(spark, path, ["k"], schema).collect()} == expected
+    sums = jobs.summed_values(jobs.written_batches(spark, str(tmp_path / "none"), schema), ["k"])
+    assert sums.count() == 0
