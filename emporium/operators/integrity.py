@@ -24,6 +24,7 @@ from emporium.schemas import (
     STRING_LIMITS,
     ForeignKey,
 )
+from emporium.workspace import ensure_checkpoint_dir
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -325,10 +326,12 @@ def adopt_constraints(tables: Mapping[str, DataFrame], in_force: Iterable[str] =
     rule that existing rows break; skipped_dependency for a zip reference while
     the zip key is neither present nor adopted; failed for any other broken
     rule; adopted otherwise. The zip-key decision is joined back to the zip
-    references, so the whole report is one distributed job.
+    references; the tables are read once for both.
     """
     present = sorted(set(in_force))
-    v = adoption_violations(tables)
+    # Eighteen rows, used twice below.
+    ensure_checkpoint_dir(tables["geolocation"].sparkSession)
+    v = adoption_violations(tables).checkpoint()
     status_of = (
         F.when(F.col("constraint_name").isin(present) if present else F.lit(False), F.lit("already_present"))
         .when((F.col("violations") > 0) & F.col("constraint_name").isin(sorted(GUARDED_RULES)), F.lit("skipped_violations"))
