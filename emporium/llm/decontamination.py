@@ -3,7 +3,9 @@
 Numbers with their units, other numbers and capitalised words become typed placeholders.
 Windows of such templates are hash-joined with those of the benchmark. Along each passage that
 lines up, the values behind the placeholders must then map one to one: a question with other
-names and numbers still matches, a chance likeness of form does not.
+names and numbers still matches, a chance likeness of form does not. Names show by their capital
+letter only, so every window has a second template that ignores case and keeps names as words;
+it finds questions in texts written in capitals or in small letters throughout.
 """
 
 from __future__ import annotations
@@ -23,54 +25,65 @@ MIN_LITERALS = 3
 # Share of an item's windows that a document must hold.
 MIN_SHARE = 0.5
 UNITS = "mm cm m km in ft mi mg g kg lb oz ml l s ms min h hr hz khz mhz ghz kb mb gb tb usd eur gbp".split()
-TOKEN = re.compile(r"\d[\d.,]*(?:\s?(?:" + "|".join(UNITS) + r"|%|°[CF]?)(?!\w))?|[^\W\d_]+")
+TOKEN = re.compile(r"\d[\d.,]*(?:\s?(?i:" + "|".join(UNITS) + r"|%|°[CF]?)(?!\w))?|[^\W\d_]+")
 NUMBER, QUANTITY, NAME = "<number>", "<quantity>", "<name>"
 FILTER_BITS = 1 << 24
 
 
-def template_of(token: str) -> str:
-    """The placeholder for a number, quantity or name; other words as they are."""
+def template_of(token: str, cased: bool = True) -> str:
+    """The placeholder for a number, quantity or name; other words as they are.
+
+    Unless ``cased``, names are words like any other and all words are in lower case.
+    """
     if token[0].isdigit():
         return NUMBER if token[-1] in "0123456789.," else QUANTITY
+    if not cased:
+        return token.lower()
     return NAME if token[0].isupper() else token
 
 
+def hash_of(template: str) -> int:
+    return xxhash.xxh64_intdigest(template.encode("utf-8", "surrogatepass"))
+
+
 class TemplateHashes(dict):
-    """64-bit hash of each token's template, remembered for tokens seen before."""
+    """64-bit hashes of each token's two templates, without and with case, remembered for tokens seen before."""
 
     LIMIT = 500_000
 
-    def __missing__(self, token: str) -> int:
+    def __missing__(self, token: str) -> tuple[int, int]:
         if len(self) >= self.LIMIT:
             self.clear()
-        value = self[token] = xxhash.xxh64_intdigest(template_of(token).encode("utf-8", "surrogatepass"))
+        value = self[token] = hash_of(template_of(token, False)), hash_of(template_of(token))
         return value
 
 
-PLACEHOLDERS = np.array([xxhash.xxh64_intdigest(p.encode()) for p in (NUMBER, QUANTITY, NAME)], dtype=np.uint64)
+PLACEHOLDERS = np.array([hash_of(p) for p in (NUMBER, QUANTITY, NAME)], dtype=np.uint64)
 
 
-def windows_of(text: str | None, known: TemplateHashes) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Tokens, and start and hash of each window with enough literal words."""
+def windows_of(text: str | None, known: TemplateHashes) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, and start, case (0 or 1) and hash of each window with enough literal words."""
     tokens = TOKEN.findall(text or "")
     n = len(tokens) - WINDOW + 1
     if n < 1:
-        return tokens, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    hashes = np.fromiter(map(known.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
-    slots = np.concatenate([[0], np.cumsum(np.isin(hashes, PLACEHOLDERS))])
-    mixed = np.zeros(n, dtype=np.uint64)
+        none = np.zeros(0, dtype=np.int64)
+        return tokens, none, none, none.view(np.uint64)
+    hashes = np.fromiter(map(known.__getitem__, tokens), dtype=np.dtype((np.uint64, 2)), count=len(tokens))
+    slots = np.zeros((len(tokens) + 1, 2), dtype=np.int64)
+    np.cumsum(np.isin(hashes, PLACEHOLDERS), axis=0, out=slots[1:])
+    mixed = np.zeros((n, 2), dtype=np.uint64)
     for i in range(WINDOW):
         mixed = (mixed ^ hashes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    starts = np.flatnonzero(slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - MIN_LITERALS)
-    return tokens, starts, mixed[starts]
+    starts, cased = np.nonzero(slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - MIN_LITERALS)
+    return tokens, starts, cased, mixed[starts, cased]
 
 
-WINDOW_COLUMNS = "at long, hash long, template string, slots array<string>"
+WINDOW_COLUMNS = "at long, cased boolean, hash long, template string, slots array<string>"
 
 
 def template_windows(texts: DataFrame, key: str, text: str, bits: np.ndarray | None = None) -> DataFrame:
-    """Rows (key, at, hash, template, slots) for the windows of each text.
+    """Rows (key, at, cased, hash, template, slots) for the windows of each text.
 
     ``bits`` drops windows whose hash is surely not in the set it was made from. Keys travel as
     text, so that large integers beside NULLs keep their digits.
@@ -81,16 +94,17 @@ def template_windows(texts: DataFrame, key: str, text: str, bits: np.ndarray | N
         for frame in frames:
             rows = []
             for name, whole in zip(frame["key"], frame["text"]):
-                tokens, starts, hashes = windows_of(whole, known)
+                tokens, starts, cased, hashes = windows_of(whole, known)
                 if bits is not None:
                     place = hashes % np.uint64(FILTER_BITS)
                     likely = bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-                    starts, hashes = starts[likely], hashes[likely]
-                for at, value in zip(starts.tolist(), hashes.view(np.int64).tolist()):
+                    starts, cased, hashes = starts[likely], cased[likely], hashes[likely]
+                for at, case, value in zip(starts.tolist(), cased.astype(bool).tolist(), hashes.view(np.int64).tolist()):
                     own = tokens[at:at + WINDOW]
-                    forms = [template_of(t) for t in own]
-                    rows.append((name, at, value, " ".join(forms), [t for t, f in zip(own, forms) if f != t]))
-            yield pd.DataFrame(rows, columns=["key", "at", "hash", "template", "slots"])
+                    forms = [template_of(t, case) for t in own]
+                    slots = [t if case else t.lower() for t, f in zip(own, forms) if f in (NUMBER, QUANTITY, NAME)]
+                    rows.append((name, at, case, value, " ".join(forms), slots))
+            yield pd.DataFrame(rows, columns=["key", "at", "cased", "hash", "template", "slots"])
 
     named = texts.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
     return named.mapInPandas(cut, f"key string, {WINDOW_COLUMNS}").withColumn("key", F.col("key").cast(texts.schema[key].dataType))
@@ -114,21 +128,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item it holds, with the ``share`` of the item's windows.
 
-    ``exact`` says whether all values behind placeholders are the item's own. Items under
+    The share is that of the better template, with or without case. ``exact`` says whether all
+    values behind placeholders are the item's own. Items under
     WINDOW tokens are too short to tell from chance and never match; NULL and empty texts hold
     nothing. Repeated rows count once, and so do rows with a repeated key and equal text.
     """
     items = template_windows(benchmark.select(item, text).distinct(), item, text).distinct().checkpoint()
-    sizes = items.groupBy(F.col("key").alias("item")).agg(F.count_distinct("at").alias("windows"))
+    sizes = items.groupBy(F.col("key").alias("item"), "cased").agg(F.count_distinct("at").alias("windows"))
     found = template_windows(documents, key, text, hash_filter(items))
-    theirs = items.select(F.col("key").alias("item"), F.col("at").alias("item_at"), "hash", "template", F.col("slots").alias("item_slots"))
-    lined_up = found.join(theirs, ["hash", "template"]).select(
-        "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+    theirs = items.select(F.col("key").alias("item"), F.col("at").alias("item_at"), "cased", "hash", "template", F.col("slots").alias("item_slots"))
+    lined_up = found.join(theirs, ["cased", "hash", "template"]).select(
+        "key", "item", "cased", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
         F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")).alias("values"),
     )
     # One row per passage: documents may hold an item several times, each with other values.
     passages = (
-        lined_up.groupBy("key", "item", "shift")
+        lined_up.groupBy("key", "item", "cased", "shift")
         .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
         .withColumns({
             "n_theirs": F.size(F.array_distinct(F.transform("values", lambda v: v["theirs"]))),
@@ -138,10 +153,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         .filter((F.size("values") == F.col("n_theirs")) & (F.size("values") == F.col("n_ours")))
     )
     return (
-        passages.groupBy("key", "item")
+        passages.groupBy("key", "item", "cased")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("held"), F.bool_and("exact").alias("exact"))
-        .join(sizes, "item").withColumn("share", F.col("held") / F.col("windows"))
+        .join(sizes, ["item", "cased"]).withColumn("share", F.col("held") / F.col("windows"))
         .filter(F.col("share") >= MIN_SHARE)
+        .groupBy("key", "item").agg(F.max("share").alias("share"), F.bool_and("exact").alias("exact"))
         .select(F.col("key").alias(key), F.col("item").alias(item), "share", "exact")
     )
 

@@ -24,6 +24,14 @@ def test_exact_and_changed_questions_are_found(spark):
     assert D.drop_leaks(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_texts_in_one_case_are_found(spark):
+    texts = [(BEFORE + ITEM + AFTER).upper(), (BEFORE + ITEM + AFTER).lower(), (BEFORE + AFTER).upper(), ITEM.upper().replace("12 KM", "17 KM")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    bench = spark.createDataFrame([(7, ITEM)], "item_id int, text string")
+    found = {r["doc_id"]: (r["share"], r["exact"]) for r in D.find_leaks(docs, bench).collect()}
+    assert found == {0: (1.0, True), 1: (1.0, True), 3: (1.0, False)}
+
+
 def test_passages_of_stored_benchmark(spark, sf001):
     docs, bench = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     items = {r["item_id"]: r["text"] for r in bench.collect() if len(D.TOKEN.findall(r["text"])) >= D.WINDOW}
