@@ -9,6 +9,9 @@ describes. Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +30,35 @@ FORMATS = {
 IDENTIFIER = r"(?<![A-Za-z0-9@._+/-])(?=[A-Za-z@._+/-]*+[0-9])[A-Za-z0-9@._+/-]{6,}+"
 CONTEXT_CHARS = 60
 SPAN = "array<struct<start:int,end:int,value:string>>"
+# Segments of some thousand characters end behind a character that no identifier can hold, behind
+# a letter and a space or, where no phone number can have begun, between two decimal numbers.
+_APART = r"[^A-Za-z0-9@._%+/ ()-]|(?<=[A-Za-z]) "
+_DECIMALS = r"(?<=\.[0-9]{1,6}) (?=[0-9]{1,6}\.)"
+SEGMENT = rf"(?s)[^+]{{4000}}[^+]*?(?:{_APART}|{_DECIMALS})|.{{0,4000}}.*?(?:{_APART}|\z)"
+SEGMENTS = "array<struct<start:int,end:int,lead:string,text:string>>"
 
 MIN_SEEDS = 3
 CONFIDENCE = 0.7
 ROUNDS = 3
 
 
+def segments_of(text: Column) -> Column:
+    """The text in segments that no identifier crosses, each with its place and what stands before it.
+
+    Searching them one by one keeps the time for a text in proportion to its length.
+    """
+    def add(done: Column, part: Column) -> Column:
+        end = done["at"] + F.length(part)
+        segment = F.struct(done["at"].alias("start"), end.alias("end"), done["lead"].alias("lead"), part.alias("text"))
+        return F.struct(
+            end.alias("at"), F.right(part, F.lit(CONTEXT_CHARS)).alias("lead"),
+            F.concat(done["segments"], F.array(segment)).alias("segments"),
+        )
+
+    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("lead"), F.array().cast(SEGMENTS).alias("segments"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(SEGMENT), F.lit(0)), none, add, lambda done: done["segments"])
+
+
 def spans_of(text: Column, pattern: str) -> Column:
     """Start, end and value of all matches from left to right, in characters, end exclusive."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -92,21 +118,40 @@ def context_of(text: Column, start: Column) -> Column:
 
 def scan(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Key, text hash, spans per kind, and ``words``: seeds and identifier-like words with their context."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    found = documents.select(F.col(key).alias("key"), whole.alias("text")).withColumns(by_format(F.col("text")))
-    seeds = F.flatten(F.array(*FORMATS))
 
-    def in_context(seed: bool):
-        return lambda s: F.struct(s["start"], s["end"], s["value"], context_of(F.col("text"), s["start"]).alias("context"), F.lit(seed).alias("seed"))
+    def search(segment: Column) -> Column:
+        return F.struct(
+            segment["start"].alias("at"), F.length(segment["lead"]).alias("shift"),
+            F.concat(segment["lead"], segment["text"]).alias("wide"),
+            *(spans.alias(kind) for kind, spans in by_format(segment["text"]).items()),
+            spans_of(segment["text"], IDENTIFIER).alias("other"),
+        )
 
-    apart = F.filter(
-        F.col("other"),
-        lambda w: ~F.exists(F.col("seeds"), lambda s: (w["start"] < s["end"]) & (s["start"] < w["end"])),
-    )
+    def placed(kind: str):
+        return lambda f: F.transform(
+            f[kind], lambda s: F.struct((s["start"] + f["at"]).alias("start"), (s["end"] + f["at"]).alias("end"), s["value"].alias("value"))
+        )
+
+    def words_in(f: Column) -> Column:
+        def in_context(seed: bool):
+            return lambda s: F.struct(
+                (s["start"] + f["at"]).alias("start"), (s["end"] + f["at"]).alias("end"), s["value"].alias("value"),
+                context_of(f["wide"], s["start"] + f["shift"]).alias("context"), F.lit(seed).alias("seed"),
+            )
+
+        def is_apart(w: Column) -> Column:
+            return ~reduce(or_, (F.exists(f[kind], lambda s: (w["start"] < s["end"]) & (s["start"] < w["end"])) for kind in FORMATS))
+
+        seeds = F.flatten(F.array(*(f[kind] for kind in FORMATS)))
+        return F.concat(F.transform(seeds, in_context(True)), F.transform(F.filter(f["other"], is_apart), in_context(False)))
+
+    whole = F.coalesce(F.col(text), F.lit(""))
     return (
-        found.withColumns({"seeds": seeds, "other": spans_of(F.col("text"), IDENTIFIER)})
-        .withColumn("words", F.concat(F.transform("seeds", in_context(True)), F.transform(apart, in_context(False))))
-        .select("key", F.xxhash64("text").alias("text_hash"), *FORMATS, "words")
+        documents.select(F.col(key).alias("key"), F.xxhash64(whole).alias("text_hash"), F.transform(segments_of(whole), search).alias("found"))
+        .select(
+            "key", "text_hash", *(F.flatten(F.transform("found", placed(kind))).alias(kind) for kind in FORMATS),
+            F.flatten(F.transform("found", words_in)).alias("words"),
+        )
     )
 
 
@@ -184,19 +229,22 @@ def mask_identifiers(documents: DataFrame, key: str = "doc_id", text: str = "tex
     )
     whole = F.col(text)
 
-    def cut(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        piece = F.concat(F.substring(whole, done["at"] + 1, span["start"] - done["at"]), span["mask"])
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["parts"], F.array(piece))).otherwise(done["parts"]).alias("parts"),
+    def mask_segment(segment: Column) -> Column:
+        def cut(done: Column, span: Column) -> Column:
+            fresh = span["start"] >= done["at"]
+            gap = F.substring(segment["text"], done["at"] - segment["start"] + 1, span["start"] - done["at"])
+            return F.struct(
+                F.greatest(done["at"], span["end"]).alias("at"),
+                F.when(fresh, F.concat(done["text"], gap, span["mask"])).otherwise(done["text"]).alias("text"),
+            )
+
+        own = F.filter("_spans", lambda s: (s["start"] >= segment["start"]) & (s["start"] < segment["end"]))
+        return F.aggregate(
+            own, F.struct(segment["start"].alias("at"), F.lit("").alias("text")), cut,
+            lambda done: F.concat(done["text"], F.substring(segment["text"], done["at"] - segment["start"] + 1, segment["end"] - done["at"])),
         )
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(
-        "_spans", none, cut,
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(whole, done["at"] + 1, F.length(whole))),
-    )
+    masked = F.array_join(F.transform(segments_of(whole), mask_segment), "")
     same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(F.coalesce(whole, F.lit(""))) == F.col("_hash"))
     return (
         documents.join(spans, same, "left")

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 from math import comb
@@ -60,6 +61,26 @@ def test_spans_equal_plain_expressions(spark, sf0001):
     assert all(r["spans"].startswith(",".join(base[str(r["doc_id"])])) for r in rows)
 
 
+def test_long_texts_are_searched_and_masked_as_wholes(spark):
+    pieces = ["10.0.0.1", "4111 1111 1111 1111", "+1 555.010.9999", "ann@mail.example", "12.5", "word", "é🙂", "7", "-", "\n", ", ", "(3)"]
+    mixes = [pieces, pieces[:5] + pieces[7:9], ["10.0.0.1", "12.5", "7"], ["+1", "10.0", "5.25"]]
+    pick = random.Random(5)
+    texts = [pick.choice(["", " "]).join(pick.choices(mix, k=4000)) + end for mix in mixes * 3 for end in ("", " a@b.cd")]
+    texts += [" ".join(pick.choices(mix, k=4000)) for mix in mixes]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.span_report(docs).collect():
+        spans = plain_spans(texts[row["doc_id"]])
+        assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        found = [(int(a), int(b), k) for k, a, b in (s.split(":") for s in row["spans"].split(",") if s)]
+        want, at = "", 0
+        for start, end, kind in sorted(found):
+            if start >= at:
+                want += texts[row["doc_id"]][at:start] + f"<{kind}>"
+            at = max(at, end)
+        texts[row["doc_id"]] = want + texts[row["doc_id"]][at:]
+    assert {r["doc_id"]: r["text"] for r in personal_data.mask_identifiers(docs).collect()} == dict(enumerate(texts))
+
+
 def test_patterns_discover_identifiers_without_format(spark):
     # Support messages invented for the test: the account line introduces cards and other codes.
     cards = ["4111111111111111", "5500005555555559", "340000000000009", "30000000000004", "6011000990139424"]
