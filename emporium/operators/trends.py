@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import EXACT_SUM_TYPE, distinct_rows, distinct_rows_keeping
+from emporium.functions.columns import EXACT_SUM_TYPE, SECONDS_PER_DAY, distinct_rows, distinct_rows_keeping, month_text, seconds_between
 
 # Orders in these states without a delivery time have ended at an unknown time.
 ENDED = ["delivered", "canceled", "cancelled", "unavailable"]
@@ -99,3 +99,30 @@ def category_price_bands(items: DataFrame, products: DataFrame, translation: Dat
         F.try_divide(F.sum("freight").cast("double"), F.sum("paid").cast("double")).alias("freight_ratio"),
         F.try_divide(F.sum("above"), F.sum("both")).alias("freight_above_price"),
     )
+
+
+def repeat_purchase_gap(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """cohort_month, persons, gaps, mean_gap_days, median_gap_days between a person's purchases.
+
+    Gaps are counted per month and length first, so the median is found among distinct lengths.
+    """
+    at = F.col("order_purchase_timestamp")
+    bought = (
+        distinct_rows_keeping(orders, "customer_id", "order_purchase_timestamp").where(at.isNotNull())
+        .join(customers.select("customer_id", "customer_unique_id").where(F.col("customer_unique_id").isNotNull()), "customer_id")
+    )
+    person = Window.partitionBy("customer_unique_id")
+    in_turn = person.orderBy("order_purchase_timestamp")
+    gaps = bought.select(
+        month_text(F.min(at).over(person)).alias("cohort_month"), F.row_number().over(in_turn).alias("turn"),
+        seconds_between(at, F.lag(at).over(in_turn)).alias("gap"),
+    ).where(F.col("turn") > 1)
+    lengths = gaps.groupBy("cohort_month", "gap").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("turn") == 2).alias("persons"))
+    month = Window.partitionBy("cohort_month")
+    ranked = lengths.withColumns({"upto": F.sum("n").over(month.orderBy("gap")), "all": F.sum("n").over(month)})
+    days = F.lit(float(SECONDS_PER_DAY))
+    return ranked.groupBy("cohort_month").agg(
+        F.sum("persons").alias("persons"), F.sum("n").alias("gaps"),
+        (F.sum(F.col("gap") * F.col("n")).cast("double") / F.sum("n") / days).alias("mean_gap_days"),
+        (F.min(F.when(F.col("upto") * 2 >= F.col("all"), F.col("gap"))).cast("double") / days).alias("median_gap_days"),
+    )

@@ -73,3 +73,24 @@ SELECT r.category_en, count(*) AS item_lines,
          / nullif(count(*) FILTER (WHERE freight_value IS NOT NULL AND price IS NOT NULL), 0) AS freight_above_price
 FROM r JOIN p ON r.category_en IS NOT DISTINCT FROM p.category_en GROUP BY r.category_en
 """
+
+
+def repeat_purchase_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between consecutive purchases of returning people, per month of their first purchase."""
+    t = read_tables(spark, tables_dir, "store_orders", "customers")
+    return trends.repeat_purchase_gap(t["store_orders"], t["customers"])
+
+
+REPEAT_PURCHASE_GAP_SQL = """
+WITH b AS (
+  SELECT customer_unique_id AS person, order_purchase_timestamp AS t
+  FROM (SELECT DISTINCT * FROM store_orders) JOIN customers USING (customer_id)
+  WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+g AS (
+  SELECT person, strftime(min(t) OVER (PARTITION BY person), '%Y-%m') AS cohort_month,
+         epoch_us(t) - lag(epoch_us(t)) OVER (PARTITION BY person ORDER BY t) AS gap
+  FROM b)
+SELECT cohort_month, count(DISTINCT person) AS persons, count(*) AS gaps, avg(gap) / 86400e6 AS mean_gap_days,
+       quantile_disc(gap, 0.5) / 86400e6 AS median_gap_days
+FROM g WHERE gap IS NOT NULL GROUP BY cohort_month
+"""
