@@ -2,13 +2,14 @@
 
 One weight vector over sparse word features is shared by all severity thresholds:
 P(grade <= k) = sigmoid(cut[k] - score). The model is fitted on a bounded sample of
-labelled documents; every document is then scored over its whole text.
+labelled documents. Every document is then scored over its whole text, passage by passage:
+the worst passage decides, so that clean text around it does not hide it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,13 @@ MAX_FEATURES = 4000
 MIN_DOCUMENTS = 4
 # A document is toxic when grades above 0 have at least this probability together.
 TOXIC_FROM = 0.3
+# Words in a passage. The next passage starts halfway through it.
+PASSAGE = 100
+# Every so many clean documents, one is kept from the fit. Joined to texts of LONG words,
+# at least this share of them must be judged clean.
+HELD_OUT = 4
+LONG = 10_000
+SPARED = 0.95
 
 
 def words_of(text: str | None) -> list[str]:
@@ -136,11 +144,21 @@ def telling_features(found: Incidence, toxic: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], grades: np.ndarray | None = None, toxic: np.ndarray | None = None,
         rounds: int = 200, ridge: float = 3e-6) -> SeverityModel:
-    """Maximum-likelihood cumulative-link fit by Adam on the whole sample.
+    """Weights fitted on the sample, and cuts that spare long clean texts.
 
     Give ordinal ``grades`` from 0, or ``toxic`` flags from which grades are derived.
     Without texts, or with grade 0 alone, the model says grade 0 for every text.
     """
+    given = np.asarray(grades if grades is not None else toxic, dtype=int)
+    apart = np.flatnonzero(given == 0)[HELD_OUT - 1::HELD_OUT]
+    rest = np.delete(np.arange(len(texts)), apart)
+    flags = {"grades": given[rest]} if grades is not None else {"toxic": given[rest]}
+    return spare_long_texts(fit_sample([texts[i] for i in rest], **flags, rounds=rounds, ridge=ridge), [texts[i] for i in apart])
+
+
+def fit_sample(texts: list[str], grades: np.ndarray | None = None, toxic: np.ndarray | None = None,
+               rounds: int = 200, ridge: float = 3e-6) -> SeverityModel:
+    """Maximum-likelihood cumulative-link fit by Adam on all the texts."""
     found = incidence(texts)
     grades = np.asarray(grades, dtype=int) if grades is not None else grades_of_flags(found, np.asarray(toxic, dtype=bool))
     top = int(grades.max()) if len(grades) else 0
@@ -181,13 +199,44 @@ def fit(texts: list[str], grades: np.ndarray | None = None, toxic: np.ndarray |
     return SeverityModel({f: float(w) for f, w in zip(names, theta[:m])}, tuple(float(c) for c in cuts))
 
 
+def passages_of(words: list[str]) -> Iterator[list[str]]:
+    """The whole text, where thinly spread words add up, and the overlapping passages of a longer one."""
+    yield words
+    if len(words) > PASSAGE:
+        for start in range(0, len(words) - PASSAGE // 2, PASSAGE // 2):
+            yield words[start:start + PASSAGE]
+
+
 def scores(model: SeverityModel, texts: Iterable[str | None], known: WordWeights | None = None) -> np.ndarray:
+    """The score of each text's worst passage."""
     known = WordWeights(model.weights) if known is None else known
-    out = []
-    for text in texts:
-        words = set(words_of(text))
-        out.append(sum(map(known.__getitem__, words)) * damping(len(words)))
-    return np.array(out, dtype=float)
+
+    def score(words: list[str]) -> float:
+        distinct = set(words)
+        return sum(map(known.__getitem__, distinct)) * damping(len(distinct))
+
+    return np.array([max(map(score, passages_of(words_of(text)))) for text in texts], dtype=float)
+
+
+def spare_long_texts(model: SeverityModel, clean: list[str]) -> SeverityModel:
+    """The model with all cuts raised as far as long clean texts need it.
+
+    The more passages a text has, the higher its worst one scores by chance. Clean texts the
+    model was not fitted on are joined to long ones, which show how high that is.
+    """
+    long_texts, part, size = [], [], 0
+    for text in clean:
+        part.append(text)
+        size += len(words_of(text))
+        if size >= LONG or text is clean[-1]:
+            long_texts.append("\n".join(part))
+            part, size = [], 0
+    if not long_texts:
+        return model
+    highest = np.quantile(scores(model, long_texts), SPARED, method="higher")
+    toxic_from = model.cuts[0] + np.log(TOXIC_FROM / (1 - TOXIC_FROM))
+    lift = max(0.0, float(highest - toxic_from) + 1e-6)
+    return SeverityModel(model.weights, tuple(c + lift for c in model.cuts))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id",
@@ -213,7 +262,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str = "toxic
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
-    """Struct of ``grade``, ``expected`` severity and the ``chance`` of any toxicity.
+    """Struct of ``grade``, ``expected`` severity and the ``chance`` of any toxicity, all of the worst passage.
 
     The grade is 0 below a chance of TOXIC_FROM, else the likeliest one above 0. NULL and empty texts score like a text without any known word.
     """

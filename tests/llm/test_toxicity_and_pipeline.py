@@ -16,6 +16,21 @@ def test_held_out_documents_are_judged_well(spark, sf01):
     assert np.mean(caught) > 0.85 and np.mean(wrong) < 0.01
 
 
+def test_toxic_text_inside_long_clean_one_is_found(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.xxhash64("doc_id") % 4 == 0
+    texts, toxic = toxicity.labelled_sample(docs, labels.filter(~held_out))
+    model = toxicity.fit(texts, toxic=toxic)
+    texts, toxic = toxicity.labelled_sample(docs, labels.filter(held_out))
+    clean, rude = ([t for t, flag in zip(texts, toxic) if flag == kind] for kind in (0, 1))
+    long_clean = ["\n".join(clean[i:i + 30]) for i in range(0, len(clean) - 29, 15)]
+    hidden = ["\n".join([*clean[i:i + 15], text, *clean[i + 15:i + 30]]) for i, text in enumerate(rude)]
+    rows = [(kind, text) for kind, group in enumerate((long_clean, rude, hidden)) for text in group]
+    judged = toxicity.score_documents(spark.createDataFrame(rows, "kind int, text string"), model)
+    flagged = {r["kind"]: r["share"] for r in judged.groupBy("kind").agg(F.avg(F.col("toxic").cast("int")).alias("share")).collect()}
+    assert flagged[0] < 0.1 and flagged[2] > 0.85 and flagged[2] > 0.95 * flagged[1]
+
+
 def test_severity_grows_with_ordered_grades():
     # Word lists made up for this test.
     rng = np.random.default_rng(3)
