@@ -2,8 +2,9 @@
 
 Numbers with their units, other numbers and capitalised words become typed placeholders.
 Windows of such templates are hash-joined with those of the benchmark. Along each passage that
-lines up, the values behind the placeholders must then map one to one: a question with other
-names and numbers still matches, a chance likeness of form does not. Names show by their capital
+lines up, only windows whose names follow the passage's prevailing one-to-one mapping count: a
+question with other names and numbers still matches, a chance likeness of form does not. Numbers
+may map in any way, as equal ones often stand for different things. Names show by their capital
 letter only, so every window has a second template that ignores case and keeps names as words;
 it finds questions in texts written in capitals or in small letters throughout.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
@@ -79,12 +80,13 @@ def windows_of(text: str | None, known: TemplateHashes) -> tuple[list[str], np.n
     return tokens, starts, cased, mixed[starts, cased]
 
 
-WINDOW_COLUMNS = "at long, cased boolean, hash long, template string, slots array<string>"
+WINDOW_COLUMNS = "at long, cased boolean, hash long, template string, slots array<string>, names array<int>"
 
 
 def template_windows(texts: DataFrame, key: str, text: str, bits: np.ndarray | None = None) -> DataFrame:
-    """Rows (key, at, cased, hash, template, slots) for the windows of each text.
+    """Rows (key, at, cased, hash, template, slots, names) for the windows of each text.
 
+    ``slots`` are the values behind the placeholders, ``names`` their places in the text or -1 for numbers.
     ``bits`` drops windows whose hash is surely not in the set it was made from. Keys travel as
     text, so that large integers beside NULLs keep their digits.
     """
@@ -103,8 +105,9 @@ def template_windows(texts: DataFrame, key: str, text: str, bits: np.ndarray | N
                     own = tokens[at:at + WINDOW]
                     forms = [template_of(t, case) for t in own]
                     slots = [t if case else t.lower() for t, f in zip(own, forms) if f in (NUMBER, QUANTITY, NAME)]
-                    rows.append((name, at, case, value, " ".join(forms), slots))
-            yield pd.DataFrame(rows, columns=["key", "at", "cased", "hash", "template", "slots"])
+                    names = [i if f == NAME else -1 for i, f in enumerate(forms, at) if f in (NUMBER, QUANTITY, NAME)]
+                    rows.append((name, at, case, value, " ".join(forms), slots, names))
+            yield pd.DataFrame(rows, columns=["key", "at", "cased", "hash", "template", "slots", "names"])
 
     named = texts.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
     return named.mapInPandas(cut, f"key string, {WINDOW_COLUMNS}").withColumn("key", F.col("key").cast(texts.schema[key].dataType))
@@ -124,6 +127,33 @@ def hash_filter(windows: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+def prevailing_names(windows: Column) -> Column:
+    """The pairs of an item's name and the document's that map one to one.
+
+    Of pairs that share a name, the one with the most places counts, then the one that comes first.
+    """
+    def pair(v: Column) -> Column:
+        return F.struct(v["theirs"].alias("theirs"), v["ours"].alias("ours"))
+
+    places = F.array_distinct(F.filter(F.flatten(F.transform(windows, lambda w: w["values"])), lambda v: v["name"] >= 0))
+
+    def ranked(p: Column) -> Column:
+        own = F.filter(places, lambda v: pair(v) == p)
+        return F.struct(F.size(own).alias("count"), (-F.array_min(F.transform(own, lambda v: v["name"]))).alias("first"), p.alias("pair"))
+
+    def best(pairs: Column) -> Column:
+        def beaten(p: Column) -> Column:
+            return F.exists(pairs, lambda o: (
+                ((o["pair"]["theirs"] == p["pair"]["theirs"]) | (o["pair"]["ours"] == p["pair"]["ours"]))
+                & (F.struct(o["count"], o["first"]) > F.struct(p["count"], p["first"]))
+            ))
+
+        return F.transform(F.filter(pairs, lambda p: ~beaten(p)), lambda p: p["pair"])
+
+    # As a single element, the ranked pairs are computed once and not for each comparison.
+    return F.flatten(F.transform(F.array(F.transform(F.array_distinct(F.transform(places, pair)), ranked)), best))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
                text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item it holds, with the ``share`` of the item's windows.
@@ -136,21 +166,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     items = template_windows(benchmark.select(item, text).distinct(), item, text).distinct().checkpoint()
     sizes = items.groupBy(F.col("key").alias("item"), "cased").agg(F.count_distinct("at").alias("windows"))
     found = template_windows(documents, key, text, hash_filter(items))
-    theirs = items.select(F.col("key").alias("item"), F.col("at").alias("item_at"), "cased", "hash", "template", F.col("slots").alias("item_slots"))
+    theirs = items.select(F.col("key").alias("item"), F.col("at").alias("item_at"), "cased", "hash", "template", F.col("slots").alias("item_slots"), F.col("names").alias("item_names"))
     lined_up = found.join(theirs, ["cased", "hash", "template"]).select(
         "key", "item", "cased", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-        F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")).alias("values"),
+        F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"), F.col("item_names").alias("name")).alias("values"),
     )
+
+    def follows_pairs(window: Column) -> Column:
+        return F.forall(window["values"], lambda v: (v["name"] < 0) | F.array_contains("pairs", F.struct(v["theirs"].alias("theirs"), v["ours"].alias("ours"))))
+
     # One row per passage: documents may hold an item several times, each with other values.
     passages = (
         lined_up.groupBy("key", "item", "cased", "shift")
-        .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-        .withColumns({
-            "n_theirs": F.size(F.array_distinct(F.transform("values", lambda v: v["theirs"]))),
-            "n_ours": F.size(F.array_distinct(F.transform("values", lambda v: v["ours"]))),
-            "exact": F.forall("values", lambda v: v["theirs"] == v["ours"]),
-        })
-        .filter((F.size("values") == F.col("n_theirs")) & (F.size("values") == F.col("n_ours")))
+        .agg(F.collect_set(F.struct("item_at", "values")).alias("windows"))
+        .withColumn("pairs", prevailing_names(F.col("windows")))
+        .select(
+            "key", "item", "cased",
+            F.transform(F.filter("windows", follows_pairs), lambda w: w["item_at"]).alias("places"),
+            F.forall("windows", lambda w: F.forall(w["values"], lambda v: v["theirs"] == v["ours"])).alias("exact"),
+        )
+        .filter(F.size("places") > 0)
     )
     return (
         passages.groupBy("key", "item", "cased")

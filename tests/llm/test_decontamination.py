@@ -24,6 +24,23 @@ def test_exact_and_changed_questions_are_found(spark):
     assert D.drop_leaks(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_numbers_may_coincide_or_part(spark):
+    same = ITEM.replace("2 hours", "3 hours")
+    texts = [ITEM.replace("3 hours", "4 hours").replace("2 hours", "4 hours"), OTHER.replace("5 hours", "4 hours"), same.replace("3 hours", "9 hours", 1)]
+    docs = spark.createDataFrame([(i, BEFORE + t + AFTER) for i, t in enumerate(texts)], "doc_id int, text string")
+    bench = spark.createDataFrame([(7, ITEM), (8, same)], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["share"], r["exact"]) for r in D.find_leaks(docs, bench).collect()}
+    assert found == {(i, item): (1.0, False) for i in range(3) for item in (7, 8)}
+
+
+def test_one_other_name_costs_only_its_windows(spark):
+    long_item = ITEM + " Anna rests while the others go on along the river until the sun is down and the road gets dark."
+    changed = long_item.replace("are Anna", "are Eve")
+    docs = spark.createDataFrame([(1, changed)], "doc_id int, text string")
+    bench = spark.createDataFrame([(7, long_item)], "item_id int, text string")
+    assert [0.5 < r["share"] < 1 for r in D.find_leaks(docs, bench).collect()] == [True]
+
+
 def test_texts_in_one_case_are_found(spark):
     texts = [(BEFORE + ITEM + AFTER).upper(), (BEFORE + ITEM + AFTER).lower(), (BEFORE + AFTER).upper(), ITEM.upper().replace("12 KM", "17 KM")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
