@@ -1,9 +1,9 @@
 """Personal identifiers in whole texts, found by format and by bootstrapped context.
 
 Formats find e-mail addresses, IP addresses, card and phone numbers. The words in front of
-these seeds form lexical patterns. Patterns and the identifier-like words they introduce make
-a graph, scored over a few rounds: a pattern is as good as what it introduces, and a word as
-good as its best pattern. Words behind confident patterns are identifiers that no format
+these seeds form lexical patterns. Patterns, their seeds and the identifier-like words that
+speak against them make a graph, scored over a few rounds: a pattern is as good as what it
+introduces, and a word as good as its best pattern. Words behind confident patterns are identifiers that no format
 describes. Everything is built from Spark SQL functions.
 """
 
@@ -158,16 +158,26 @@ def scan(documents: DataFrame, key: str, text: str) -> DataFrame:
 def confident_patterns(words: DataFrame) -> DataFrame:
     """Contexts that introduce identifiers, from rows (context, value, seed).
 
-    Seeds keep score 1 and other words begin at 0. In each round a pattern scores the mean of
-    its words, with one unknown word added, and a word the best of its patterns. Only patterns
-    with MIN_SEEDS different seeds count, and only those with a letter in them.
+    Unseen words are what patterns are there to find, so they do not count, except stray ones,
+    which mostly follow patterns without seeds. Seeds keep score 1 and stray words begin at 0.
+    In each round a pattern scores the mean of its words, with one unknown word added, and a
+    word the best of its patterns. Only patterns with MIN_SEEDS different seeds count, and only
+    those with a letter in them.
     """
     links = (
         words.filter(F.regexp_like("context", F.lit(r"\p{L}")))
-        .groupBy("context", "value").agg(F.max("seed").alias("seed"))
+        .groupBy("context", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
+    )
+    links = links.join(links.groupBy("context").agg(F.count_if("seed").alias("seeds")), "context")
+    astray = F.sum(F.when(F.col("seeds") == 0, F.col("times")).otherwise(-F.col("times"))) > 0
+    stray = (
+        links.filter(~F.col("seed")).groupBy("value").agg(astray.alias("stray"), F.max("seeds").alias("most"))
+        .filter(F.col("stray") & (F.col("most") >= MIN_SEEDS)).select("value", "stray")
+    )
+    links = (
+        links.filter(F.col("seeds") >= MIN_SEEDS).join(stray, "value", "left")
+        .filter(F.col("seed") | F.col("stray")).select("context", "value", "seed").checkpoint()
     )
-    strong = links.groupBy("context").agg(F.count_if("seed").alias("seeds")).filter(F.col("seeds") >= MIN_SEEDS)
-    links = links.join(strong.select("context"), "context", "left_semi").checkpoint()
     scored = links.withColumn("score", F.col("seed").cast("double"))
     for turn in range(ROUNDS):
         patterns = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("pattern_score"))

@@ -96,6 +96,19 @@ def test_patterns_discover_identifiers_without_format(spark):
     assert masked[11] == rows[6][1]
 
 
+def test_patterns_with_more_codes_than_seeds(spark):
+    # Messages, addresses and codes invented for the test. Release names mostly stand elsewhere.
+    seeds = [f"Hello. My customer login is user{i}@example.com thanks" for i in range(5)]
+    codes = [f"Hello. My customer login is KX-{i}99812-Q thanks" for i in range(100)]
+    hosts = [f"we moved over to 10.0.0.{i} today" for i in range(3)]
+    releases = [f"we moved over to release-{i} today" for i in range(9)]
+    elsewhere = [f"{lead} release-{i} is out" for i in range(9) for lead in ("the new", "our latest")]
+    docs = spark.createDataFrame(list(enumerate(seeds + codes + hosts + releases + elsewhere)), "doc_id long, text string")
+    masked = [r["text"] for r in personal_data.mask_identifiers(docs).orderBy("doc_id").collect()]
+    assert masked[5:105] == ["Hello. My customer login is <context> thanks"] * 100
+    assert masked[108:] == releases + elsewhere
+
+
 def test_masking_keeps_rows_columns_and_clean_texts(spark):
     rows = [(1, "a@b.cd 1.2.3.4", "k"), (1, "a@b.cd 1.2.3.4", "k"), (2, None, None), (None, "🙂 z@y.xw!", "k"), (3, "", "k"), (1, "other", "k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
