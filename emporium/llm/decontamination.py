@@ -26,7 +26,20 @@ MIN_LITERALS = 3
 # Share of an item's windows that a document must hold.
 MIN_SHARE = 0.5
 UNITS = "mm cm m km in ft mi mg g kg lb oz ml l s ms min h hr hz khz mhz ghz kb mb gb tb usd eur gbp".split()
-TOKEN = re.compile(r"\d[\d.,]*(?:\s?(?i:" + "|".join(UNITS) + r"|%|°[CF]?)(?!\w))?|[^\W\d_]+")
+# Written-out units, which also have a plural in s.
+UNIT_WORDS = (
+    "millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch yard mile "
+    "milligram gram kilogram kilo tonne ton ounce pound milliliter millilitre liter litre gallon pint "
+    "millisecond second sec minute hour day week month year hertz kilohertz megahertz gigahertz "
+    "kilobyte megabyte gigabyte terabyte byte dollar cent euro degree"
+).split()
+OTHER_UNITS = "inches foot feet lbs hrs mins yd mph kph kmh percent pence per\\scent".split()
+CURRENCIES = "$€£¥"
+_UNIT = "(?:" + "|".join([*UNITS, *OTHER_UNITS]) + "|(?:" + "|".join(UNIT_WORDS) + r")s?|%|°[CF]?)(?!\w)"
+# A speed or rate, such as km/h or miles per hour, is one unit.
+TOKEN = re.compile(
+    rf"[{CURRENCIES}]\s?\d[\d.,]*|\d[\d.,]*(?:[\s-]?(?i:{_UNIT}(?:(?:\s?/\s?|\sper\s){_UNIT})?)|\s?[{CURRENCIES}])?|[^\W\d_]+"
+)
 NUMBER, QUANTITY, NAME = "<number>", "<quantity>", "<name>"
 FILTER_BITS = 1 << 24
 
@@ -36,6 +49,8 @@ def template_of(token: str, cased: bool = True) -> str:
 
     Unless ``cased``, names are words like any other and all words are in lower case.
     """
+    if token[0] in CURRENCIES:
+        return QUANTITY
     if token[0].isdigit():
         return NUMBER if token[-1] in "0123456789.," else QUANTITY
     if not cased:

@@ -33,6 +33,18 @@ def test_numbers_may_coincide_or_part(spark):
     assert found == {(i, item): (1.0, False) for i in range(3) for item in (7, 8)}
 
 
+def test_units_may_change_between_word_and_sign(spark):
+    item = "A train covers 60 miles in 2 hours at a cost of $5, how far does it get for 20 percent more?"
+    texts = [
+        "A train covers 90 km in 45 minutes at a cost of 7 dollars, how far does it get for 30% more?",
+        "A train covers 1 mile in 50 s at a cost of 8 €, how far does it get for 5 per cent more?",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id int, text string")
+    assert {r["doc_id"]: (r["share"], r["exact"]) for r in D.find_leaks(docs, bench).collect()} == {0: (1.0, False), 1: (1.0, False)}
+    assert D.TOKEN.findall("60 miles per hour, 90 km/h, 3 minutely, 4 5") == ["60 miles per hour", "90 km/h", "3", "minutely", "4", "5"]
+
+
 def test_one_other_name_costs_only_its_windows(spark):
     long_item = ITEM + " Anna rests while the others go on along the river until the sun is down and the road gets dark."
     changed = long_item.replace("are Anna", "are Eve")
