@@ -187,17 +187,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"), F.col("item_names").alias("name")).alias("values"),
     )
 
-    def follows_pairs(window: Column) -> Column:
-        return F.forall(window["values"], lambda v: (v["name"] < 0) | F.array_contains("pairs", F.struct(v["theirs"].alias("theirs"), v["ours"].alias("ours"))))
+    def places_kept(pairs: Column) -> Column:
+        def follows(window: Column) -> Column:
+            return F.forall(window["values"], lambda v: (v["name"] < 0) | F.array_contains(pairs, F.struct(v["theirs"].alias("theirs"), v["ours"].alias("ours"))))
+
+        return F.transform(F.filter("windows", follows), lambda w: w["item_at"])
 
     # One row per passage: documents may hold an item several times, each with other values.
     passages = (
         lined_up.groupBy("key", "item", "cased", "shift")
         .agg(F.collect_set(F.struct("item_at", "values")).alias("windows"))
-        .withColumn("pairs", prevailing_names(F.col("windows")))
         .select(
             "key", "item", "cased",
-            F.transform(F.filter("windows", follows_pairs), lambda w: w["item_at"]).alias("places"),
+            # As a single element, the pairs are computed once and not for each window.
+            F.flatten(F.transform(F.array(prevailing_names(F.col("windows"))), places_kept)).alias("places"),
             F.forall("windows", lambda w: F.forall(w["values"], lambda v: v["theirs"] == v["ours"])).alias("exact"),
         )
         .filter(F.size("places") > 0)
