@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, packing, personal_data, quality, sharding, simhash, tokens, toxicity, url_rules
+from emporium.llm import (
+    decontamination, packing, personal_data, quality, sharding, simhash, tokens, toxicity, url_rules, vector_search,
+)
 
 SHARDS = 16
 # Sites that are left out of the corpus, and parts of them that are let in again.
@@ -61,3 +63,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     texts, toxic = toxicity.labelled_sample(documents, read(spark, tables_dir, "labels"))
     return toxicity.score_documents(documents, toxicity.fit(texts, toxic=toxic)).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by inner product."""
+    return vector_search.top_inner_products(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
