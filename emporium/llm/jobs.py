@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    decontamination, packing, personal_data, quality, sharding, simhash, tokens, toxicity, url_rules, vector_search,
+    alignment, decontamination, packing, personal_data, quality, sharding, simhash, tokens, toxicity, url_rules, vector_search,
 )
 
 SHARDS = 16
@@ -68,3 +68,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one, by inner product."""
     return vector_search.top_inner_products(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the tokens of two public tokenizers match in each document."""
+    return alignment.alignment_report(read(spark, tables_dir, "documents"))

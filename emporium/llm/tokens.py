@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the vocabulary files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space that the split pattern can't take in one go; the characters are those it calls white space.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 # White space that the split pattern joins with a following space.
 JOINED_SPACE = re.compile(r"\s (?!\S)")
 
@@ -25,6 +27,25 @@ def vocabulary_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+class ByteEncoder:
+    """Encodes texts by a byte-level BPE vocabulary, white space of any length included."""
+
+    def __init__(self, merges: dict[bytes, int]):
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self.piece = tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=merges, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The token ids. The split pattern takes a run of white space but for its last character
+        as one piece, so long runs are handed over as such."""
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.words.encode_ordinary(text[start:run.start()])
+            ids += self.piece.encode_ordinary(text[run.start():end])
+            start = end
+        return ids + self.words.encode_ordinary(text[start:])
+
+
 class TokenCounter:
     """Counts tokens, remembering the counts of words seen before."""
 
@@ -32,12 +53,11 @@ class TokenCounter:
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self.encoder = ByteEncoder({base64.b64decode(token): int(rank) for token, rank in pairs})
         self.known: dict[str, int] = {}
 
     def whole(self, text: str) -> int:
-        return len(self.encoding.encode_ordinary(text))
+        return len(self.encoder.encode(text))
 
     def count(self, text: str | None) -> int:
         """Tokens of the text. The split pattern never joins a word with the one before it,
