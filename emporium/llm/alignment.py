@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,37 +23,34 @@ from emporium.llm.tokens import ByteEncoder
 from emporium.workspace import new_run_dir
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 500
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Positions in both ascending lists of the offsets that they share. Their last offsets must be equal."""
-    at_a: list[int] = []
-    at_b: list[int] = []
+    skipped_a: list[int] = []
+    skipped_b: list[int] = []
     i = j = 0
-    step = 1
-    while i < len(a):
-        stretch = a[i:i + step]
-        if stretch == b[j:j + step]:
-            n = len(stretch)
-            at_a.extend(range(i, i + n))
-            at_b.extend(range(j, j + n))
-            i, j, step = i + n, j + n, 2 * step
+    step, n = 1, len(a)
+    while i < n:
+        if a[i:i + step] == b[j:j + step]:
+            i, j, step = i + step, j + step, 2 * step
         elif step > 1:
             step //= 2
         else:
             x, y = a[i], b[j]
             while x != y:
                 if x < y:
+                    skipped_a.append(i)
                     i += 1
                     x = a[i]
                 else:
+                    skipped_b.append(j)
                     j += 1
                     y = b[j]
-            at_a.append(i)
-            at_b.append(j)
             i, j = i + 1, j + 1
-    return at_a, at_b
+    return np.delete(np.arange(len(a)), skipped_a), np.delete(np.arange(len(b)), skipped_b)
 
 
 def byte_of_character() -> dict[str, int]:
@@ -92,11 +88,11 @@ class Aligner:
             return nothing
         whole = (" " + text).encode("utf-8", "surrogatepass")
         a, b = self.a.encode(" " + text), self.b.Encode(text)
-        if b"".join(map(self.bytes_b.__getitem__, b)) != whole or b"".join(map(self.bytes_a.__getitem__, a)) != whole:
+        # A byte-level vocabulary gives every text back, a piece model need not.
+        if b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return nothing
         a, b = np.array(a), np.array(b)
-        ends = common_ends(np.cumsum(self.length_a[a]).tolist(), np.cumsum(self.length_b[b]).tolist())
-        at_a, at_b = map(np.array, ends)
+        at_a, at_b = common_ends(np.cumsum(self.length_a[a]).tolist(), np.cumsum(self.length_b[b]).tolist())
         return len(a), len(b), a[at_a] * len(self.bytes_b) + b[at_b], self.write_groups(a, b, at_a, at_b)
 
     def write_groups(self, a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> bytes:
@@ -186,12 +182,23 @@ def alignment_report(documents: DataFrame, byte_vocabulary: str | None = None, p
     counts = count_pairs(aligned, pieces).toPandas().sort_values("pair")
     pair, count, best = (counts[c].to_numpy() for c in ("pair", "count", "best"))
 
-    @F.pandas_udf("n_best long, count_sum long")
-    def summed(links: pd.Series) -> pd.DataFrame:
-        places = [np.searchsorted(pair, x) for x in links]
-        return pd.DataFrame({"n_best": [int(best[p].sum()) for p in places], "count_sum": [int(count[p].sum()) for p in places]})
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                links = rows.column("links")
+                n_links = np.asarray(links.value_lengths(), dtype=np.int64)
+                places = np.searchsorted(pair, np.asarray(links.flatten()))
+                ends = np.cumsum(n_links)
+                n_best, count_sum = (
+                    np.diff(np.concatenate([[0], np.cumsum(of[places], dtype=np.int64)])[ends], prepend=0) for of in (best, count)
+                )
+                yield pa.RecordBatch.from_pydict({
+                    key: rows.column(key), "n_a": rows.column("n_a"), "n_b": rows.column("n_b"), "n_groups": n_links,
+                    "n_links": n_links, "n_best": n_best, "count_sum": count_sum, "groups_sha256": rows.column("groups_sha256"),
+                })
 
-    n_links = F.size("links").cast("long")
-    return aligned.withColumn("sums", summed("links")).select(
-        key, "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "sums.n_best", "sums.count_sum", "groups_sha256"
-    )
+    kind = documents.schema[key].dataType.simpleString()
+    return aligned.mapInArrow(summed, (
+        f"`{key}` {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    ))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,7 +32,12 @@ class ByteEncoder:
 
     def __init__(self, merges: dict[bytes, int]):
         self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-        self.piece = tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=merges, special_tokens={})
+        self.merges = merges
+
+    @cached_property
+    def piece(self) -> tiktoken.Encoding:
+        """Takes a whole text as one piece."""
+        return tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=self.merges, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         """The token ids. The split pattern takes a run of white space but for its last character

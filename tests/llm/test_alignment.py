@@ -20,7 +20,7 @@ def test_common_ends_equal_set_intersection():
         at_a, at_b = alignment.common_ends(a, b)
         shared = sorted(set(a) & set(b))
         assert [a[i] for i in at_a] == shared == [b[j] for j in at_b]
-    assert alignment.common_ends([], []) == ([], [])
+    assert [len(x) for x in alignment.common_ends([], [])] == [0, 0]
 
 
 def plain_alignment(texts):
