@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    alignment, decontamination, packing, personal_data, quality, sharding, simhash, tokens, toxicity, url_rules, vector_search,
+    alignment, collocations, decontamination, packing, personal_data, quality, sharding, simhash, tokens, toxicity, url_rules,
+    vector_search,
 )
 
 SHARDS = 16
@@ -73,3 +74,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the tokens of two public tokenizers match in each document."""
     return alignment.alignment_report(read(spark, tables_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
