@@ -24,7 +24,7 @@ from emporium.workspace import ensure_checkpoint_dir
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_WORDS = bytes.maketrans(PIECE_ENDS + b"\t", b"." * len(PIECE_ENDS) + b" ")
-WORDS_AT_ONCE = 3_000_000
+WORDS_AT_ONCE = 2_000_000
 BYTES_AT_ONCE = 4_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Known phrases are marked by hash in 2^27 bits, 16 MB at any size of the corpus.
@@ -160,7 +160,7 @@ def count_phrases(texts: DataFrame, marks: np.ndarray, longest: int) -> DataFram
     ).agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(documents: DataFrame, min_count: int = 30, longest: int = 4, shards: int = 10,
+def frequent_phrases(documents: DataFrame, min_count: int = 30, longest: int = 4, shards: int = 3,
                      text: str = "text", language: str = "lang") -> DataFrame:
     """``lang``, ``length`` in words, ``phrase`` and exact count ``n`` of all words and phrases that
     occur ``min_count`` times or more. The empty phrase of length 0 counts all words of the language."""
@@ -173,7 +173,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = 30, longest: int = 4
     return counts.filter((F.col("n") >= min_count) | (F.col("length") == 0)).checkpoint()
 
 
-def collocations(documents: DataFrame, min_count: int = 30, longest: int = 4, top: int = 2000, shards: int = 10,
+def collocations(documents: DataFrame, min_count: int = 30, longest: int = 4, top: int = 2000, shards: int = 3,
                  text: str = "text", language: str = "lang") -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words per language whose parts hold together most.
 
