@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 CRLF = "\r\n"
 # Fields of a record header after the URL, by ARC version.
-ARC_FIELDS = {
-    "1": ["ip", "date", "mime", "length"],
-    "2": ["ip", "date", "mime", "result", "checksum", "location", "offset", "filename", "length"],
-}
+# URL, IP address, date, what stands between, and length of a record.
+ARC_HEADER = re.compile(r"(.+?) ([0-9A-Fa-f.:]+) (\d{4,}) (.*) (\d+)")
+# Fields between media type and length: result code, checksum, location, offset and file name.
+EXTRA_FIELDS = {"1": 0, "2": 5}
+EARLIEST = "00000101000000"
 CAPTURE = "record_id string, url string, ip string, date string, mime string, truncated boolean, http binary, payload binary, payload_digest string"
 WARC_RECORD = (
     "record_id string, record_type string, url string, date string, refers_to string, payload_digest string, "
@@ -81,26 +82,29 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 def arc_records(name: str, stream: ArchiveStream) -> Iterator[tuple]:
     """Rows of CAPTURE from one ARC file.
 
-    A record that ends before its declared length is kept and marked truncated. Lines that are
-    no record header, where one should stand, are skipped.
+    ``name`` is the file's whole path; record ids come from it and the record's place. Media types
+    may hold spaces, and shorter dates are filled up to their earliest second. A record that ends
+    before its declared length is kept and marked truncated. Lines that are no record header,
+    where one should stand, are skipped.
     """
-    fields = ARC_FIELDS["1"]
+    extra = 0
     while line := stream.readline():
         start = stream.at - len(line)
-        parts = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields))
         if line.startswith(b"filedesc://"):
-            parts = line.decode("utf-8", "replace").split()
-            version = stream.read(int(parts[-1])).split(None, 1)
-            fields = ARC_FIELDS.get(version[0].decode() if version else "1", ARC_FIELDS["1"])
+            version = stream.read(int(line.split()[-1])).split(None, 1)
+            extra = EXTRA_FIELDS.get(version[0].decode(), 0) if version else 0
             continue
-        header = dict(zip(["url", *fields], parts))
-        if len(parts) <= len(fields) or not header["length"].isdigit() or not re.fullmatch(r"\d{14}", header["date"]):
+        header = ARC_HEADER.fullmatch(line.decode("utf-8", "replace").rstrip("\r\n"))
+        if not header:
             continue
-        size = int(header["length"])
+        url, ip, date, rest, size = header.groups()
+        mime = rest.rsplit(" ", extra)[0] if extra else rest
+        date = (date + EARLIEST[len(date):])[:len(EARLIEST)]
+        size = int(size)
         block = stream.read(size)
         http, payload = split_http(block)
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{start}')}>"
-        yield (record_id, header["url"], header["ip"], header["date"], header["mime"], len(block) < size, http, payload, digest_of(payload))
+        yield (record_id, url, ip, date, mime, len(block) < size, http, payload, digest_of(payload))
 
 
 def warc_records(name: str, stream: ArchiveStream) -> Iterator[tuple]:
@@ -133,7 +137,7 @@ def _read(spark: SparkSession, path: str, schema: str, records: Callable, batch_
         lines = (pair for frame in frames for pair in zip(frame["file"], frame["line"]))
         rows, held = [], 0
         for file, own in groupby(lines, key=lambda pair: pair[0]):
-            for row in records(file.rsplit("/", 1)[-1], ArchiveStream(line for _, line in own)):
+            for row in records(file, ArchiveStream(line for _, line in own)):
                 rows.append(row)
                 held += sum(len(v) for v in row if isinstance(v, bytes))
                 if held > batch_bytes or len(rows) >= 5000:

@@ -63,18 +63,29 @@ def hash_of(template: str) -> int:
 
 
 class TemplateHashes(dict):
-    """64-bit hashes of each token's two templates, without and with case, remembered for tokens seen before."""
+    """Numbers the tokens seen so far, and keeps the hashes of their two templates, without and with case."""
 
     LIMIT = 500_000
 
-    def __missing__(self, token: str) -> tuple[int, int]:
-        if len(self) >= self.LIMIT:
+    def __init__(self) -> None:
+        self.hashes = np.zeros((1 << 16, 2), dtype=np.uint64)
+        self.is_slot = np.zeros((1 << 16, 2), dtype=bool)
+
+    def __missing__(self, token: str) -> int:
+        number = len(self)
+        if number == len(self.hashes):
+            self.hashes = np.concatenate([self.hashes, np.zeros_like(self.hashes)])
+            self.is_slot = np.concatenate([self.is_slot, np.zeros_like(self.is_slot)])
+        templates = template_of(token, False), template_of(token)
+        self.hashes[number] = [hash_of(t) for t in templates]
+        self.is_slot[number] = [t in (NUMBER, QUANTITY, NAME) for t in templates]
+        self[token] = number
+        return number
+
+    def number(self, tokens: list[str]) -> np.ndarray:
+        if len(self) > self.LIMIT:
             self.clear()
-        value = self[token] = hash_of(template_of(token, False)), hash_of(template_of(token))
-        return value
-
-
-PLACEHOLDERS = np.array([hash_of(p) for p in (NUMBER, QUANTITY, NAME)], dtype=np.uint64)
+        return np.fromiter(map(self.__getitem__, tokens), dtype=np.int32, count=len(tokens))
 
 
 def windows_of(text: str | None, known: TemplateHashes) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -84,9 +95,10 @@ def windows_of(text: str | None, known: TemplateHashes) -> tuple[list[str], np.n
     if n < 1:
         none = np.zeros(0, dtype=np.int64)
         return tokens, none, none, none.view(np.uint64)
-    hashes = np.fromiter(map(known.__getitem__, tokens), dtype=np.dtype((np.uint64, 2)), count=len(tokens))
+    numbers = known.number(tokens)
+    hashes = known.hashes[numbers]
     slots = np.zeros((len(tokens) + 1, 2), dtype=np.int64)
-    np.cumsum(np.isin(hashes, PLACEHOLDERS), axis=0, out=slots[1:])
+    np.cumsum(known.is_slot[numbers], axis=0, out=slots[1:])
     mixed = np.zeros((n, 2), dtype=np.uint64)
     for i in range(WINDOW):
         mixed = (mixed ^ hashes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
@@ -215,7 +227,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     )
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item. Rows with a NULL key are judged together."""
-    leaked = find_leaks(documents, benchmark, key, text=text).select(F.col(key).alias("_leaked")).distinct()
-    return documents.join(leaked, F.col(key).eqNullSafe(F.col("_leaked")), "left_anti")
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that hold no benchmark item.
+
+    Only the text decides, so equal texts go together, whatever their keys; NULL texts stay.
+    """
+    texts = documents.select(F.md5(F.col(text)).alias("_digest"), text)
+    leaked = find_leaks(texts, benchmark, "_digest", text=text).select("_digest").distinct()
+    return documents.join(leaked, F.md5(F.col(text)) == F.col("_digest"), "left_anti")

@@ -66,3 +66,26 @@ def test_header_fields_by_version():
         stream = archives.ArchiveStream(iter(content.split(b"\n")))
         (row,) = archives.arc_records("f", stream)
         assert row[1:8] == ("http://x/", "1.2.3.4", "20200101000000", "text/plain", False, b"", b"a\nb")
+
+
+def test_odd_headers_keep_their_records():
+    # Made up for this test: a media type with a parameter, short dates and a URL with a space.
+    lines = [
+        ("1", "http://x/ 1.2.3.4 200101020304 text/html; charset=utf-8 3", "20010102030400", "text/html; charset=utf-8"),
+        ("2", "http://x/a b 1.2.3.4 2001 text/html; charset=utf-8 200 - - 0 f 3", "20010101000000", "text/html; charset=utf-8"),
+        ("1", "http://x/ ::1 20010102030405  3", "20010102030405", ""),
+    ]
+    for version, line, date, mime in lines:
+        content = arc_header(version, "fields") + f"{line}\na\nb\n".encode()
+        (row,) = archives.arc_records("f", archives.ArchiveStream(iter(content.split(b"\n"))))
+        assert row[3:5] == (date, mime) and row[7] == b"a\nb"
+
+
+def test_files_of_one_name_keep_their_records_apart(spark, tmp_path):
+    content = arc_header("1", "fields") + b"http://x/ 1.2.3.4 20010102030405 text/plain 3\na\nb\n"
+    for folder in ("p", "q"):
+        (tmp_path / "arc" / folder).mkdir(parents=True)
+        (tmp_path / "arc" / folder / "one.arc.gz").write_bytes(gzip.compress(content))
+    records = archives.convert_arc(spark, str(tmp_path / "arc" / "*"), str(tmp_path / "warc"))
+    assert sorted(r["record_type"] for r in records.collect()) == ["resource", "revisit"]
+    assert archives.resolve_revisits(records, F.col("url")).count() == 2

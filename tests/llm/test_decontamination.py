@@ -74,3 +74,19 @@ def test_filter_bits_keep_every_hash(spark):
     bits = D.hash_filter(spark.createDataFrame([(v,) for v in values], "hash long"))
     places = {v % D.FILTER_BITS for v in values}
     assert {i * 64 + b for i in bits.nonzero()[0].tolist() for b in range(64) if int(bits[i]) >> b & 1} == places
+
+
+def test_only_leaking_texts_go(spark):
+    # Rows without an id, or with a repeated one, are told apart by their text.
+    rows = [(None, BEFORE + ITEM + AFTER), (None, BEFORE), (3, ITEM), (3, AFTER), (4, None), (5, "")]
+    bench = spark.createDataFrame([(7, ITEM)], "item_id int, text string")
+    kept = D.drop_leaks(spark.createDataFrame(rows, "doc_id int, text string"), bench).collect()
+    assert {tuple(r) for r in kept} == {rows[1], *rows[3:]} and len(kept) == 4
+
+
+def test_numbered_tokens_survive_a_full_table(monkeypatch):
+    known, small = D.TemplateHashes(), D.TemplateHashes()
+    monkeypatch.setattr(D.TemplateHashes, "LIMIT", 3)
+    for text in (ITEM, BEFORE, ITEM.upper(), ITEM):
+        assert all((a == b).all() for a, b in zip(D.windows_of(text, small)[1:], D.windows_of(text, D.TemplateHashes())[1:]))
+    assert len(D.windows_of(ITEM, known)[1])
