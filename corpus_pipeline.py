@@ -15,7 +15,7 @@ from emporium.workspace import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out toxic documents, by a severity model fitted on the labelled ones."""
+    """Leave out toxic documents, by a severity model fitted on the labelled ones. NULL and empty texts stay."""
     texts, toxic = toxicity.labelled_sample(docs, read(spark, tables_dir, "labels"))
     model = toxicity.fit(texts, toxic=toxic)
     return docs.filter(toxicity.severity(F.col("text"), model)["grade"] == 0)
@@ -24,25 +24,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Documents without an id are kept; of rows that repeat an id, all stay or go together.
+    Rows without an id, or with a repeated one, are told apart by their texts; documents with an
+    id come first, and of rows equal in both one stays.
     """
-    copies = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    named = docs.withColumn("_digest", F.md5("text"))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_digest")
+    found = simhash.near_duplicates(named.select(name.alias("name"), "text"), "name")
+    copies = found.filter(~F.col("name").eqNullSafe(F.col("component_id"))).select(
+        F.col("name.doc_id").alias("_id"), F.col("name._digest").alias("_text")
+    ).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_digest").eqNullSafe(F.col("_text"))
+    return named.join(copies, same, "left_anti").dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that hold benchmark questions."""
+    """Leave out documents that hold benchmark questions. Texts that are NULL or too short for one stay."""
     return decontamination.drop_leaks(docs, read(spark, tables_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal identifiers by their kind, and bring n_chars up to date."""
+    """Replace personal identifiers by their kind, and bring n_chars up to date. NULL texts stay NULL."""
     masked = personal_data.mask_identifiers(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Arrange the documents in training batches of like length."""
+    """Arrange the documents in training batches of like length. NULL and empty texts make pieces of length 0."""
     return packing.pack_batches(docs, tokens.token_count(F.col("text")))
 
 
