@@ -149,6 +149,37 @@ def product_catalog(products: DataFrame, translation: DataFrame, items: DataFram
     )
 
 
+def products_to_refresh(stored: DataFrame, products: DataFrame, items: DataFrame, new_items: DataFrame, new_reviews: DataFrame) -> DataFrame:
+    """Ids of the products whose documents new rows may change, and of products without a document.
+
+    ``items`` holds all item rows, the new ones included: a review counts for every product of its order.
+    """
+    reviewed = order_products(items).join(new_reviews.select("order_id"), "order_id", "left_semi").select("product_id")
+    unknown = products.select("product_id").join(stored.select(F.col("_id").alias("product_id")), "product_id", "left_anti")
+    return new_items.select("product_id").union(reviewed).union(unknown).where(F.col("product_id").isNotNull()).distinct()
+
+
+def catalog_of(ids: DataFrame, products: DataFrame, translation: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Catalog documents of the given product ids, from their own items and these orders' reviews alone."""
+    own_items = items.join(ids, "product_id", "left_semi")
+    own_reviews = reviews.join(own_items.select("order_id"), "order_id", "left_semi")
+    return product_catalog(products.join(ids, "product_id", "left_semi"), translation, own_items, own_reviews)
+
+
+def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Products of ``new`` with another sales count, review count or rating than in ``old``."""
+    names = ["total_sales", "total_reviews", "average_rating"]
+
+    def figures(catalog: DataFrame, when: str) -> DataFrame:
+        return catalog.select(F.col("_id").alias("product_id"), *[F.col(f"analytics.{n}").alias(f"{when}_{n}") for n in names])
+
+    differs = ~F.lit(True)
+    for n in names:
+        differs = differs | ~F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}"))
+    joined = figures(new, "new").join(figures(old, "old"), "product_id", "left").where(differs)
+    return joined.select("product_id", *[f"{when}_{n}" for n in names for when in ("old", "new")])
+
+
 def top_rated(catalog: DataFrame, category: str = "electronics", k: int = 10, min_sales: int | None = None) -> DataFrame:
     """Best-rated documents of one English category; unrated last, ties by _id.
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.operators import catalog as cat
+from emporium.sources import table_sets
 from emporium.sources.documents import read_documents, write_documents
-from emporium.sources.tables import read_table
-from emporium.workspace import new_run_dir
+from emporium.sources.tables import complete_folders, read_table, state_of_tables
+from emporium.workspace import checkpoint_root, ensure_checkpoint_dir, new_run_dir
 
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,16 +24,6 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def build_category(spark: SparkSession, tables_dir: str, category: str) -> DataFrame:
-    """The catalog of one English category, from its own products' items and reviews alone."""
-    names = read_table(spark, tables_dir, "category_names")
-    own = names.where(F.col("product_category_name_english") == category)
-    products = read_table(spark, tables_dir, "products").join(own, "product_category_name", "left_semi")
-    items = read_table(spark, tables_dir, "order_items").join(products.select("product_id"), "product_id", "left_semi")
-    reviews = read_table(spark, tables_dir, "order_reviews").join(items.select("order_id"), "order_id", "left_semi")
-    return cat.product_catalog(products, own, items, reviews)
-
-
 def export_product_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one JSON catalog document per product and return the documents read back."""
     path = out_dir or new_run_dir(spark, "product_catalog")
@@ -39,12 +32,61 @@ def export_product_catalog(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def store_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Build the catalog once and store it as Parquet for repeated reads; return its path."""
+    """Build the catalog once and store it as Parquet, category by category; return its path."""
     path = out_dir or new_run_dir(spark, "stored_catalog")
-    build_catalog(spark, tables_dir).write.parquet(path)
+    by_category(build_catalog(spark, tables_dir)).write.parquet(path)
     return path
 
 
+def by_category(catalog: DataFrame) -> DataFrame:
+    """Sorted so that a read of one category skips the row groups of the others."""
+    return catalog.orderBy("category.en", F.desc_nulls_last("analytics.average_rating"), "_id")
+
+
+def current_catalog(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the stored catalog of the tables as they are now.
+
+    The first call builds it under the shared folder. Later ones find it there, until a file of
+    the four tables changes.
+    """
+    tables = ("products", "category_names", "order_items", "order_reviews")
+    root = f"{checkpoint_root(spark)}/emporium/catalogs/{state_of_tables(spark, tables_dir, tables)}"
+    stored = complete_folders(spark, root)
+    return stored[0] if stored else store_catalog(spark, tables_dir, f"{root}/{uuid.uuid4().hex}")
+
+
+def start_catalog(spark: SparkSession, root: str, products: DataFrame, translation: DataFrame, items: DataFrame, reviews: DataFrame) -> None:
+    """Store a first catalog under ``root``, to be kept up to date by ``refresh_catalog``."""
+    table_sets.write_table_set(spark, root, {"catalog": by_category(cat.product_catalog(products, translation, items, reviews))})
+
+
+def refresh_catalog(
+    spark: SparkSession, root: str, products: DataFrame, translation: DataFrame, items: DataFrame, reviews: DataFrame,
+    new_items: DataFrame, new_reviews: DataFrame,
+) -> DataFrame:
+    """Bring the stored catalog up to date after ``new_items`` and ``new_reviews``, which ``items`` and ``reviews`` include.
+
+    Only documents that the new rows may change are worked out again, from all known rows, so
+    rows that were counted before don't count twice. Readers see the new catalog once it is
+    complete. Returns the products whose figures changed, with both values. Without new rows
+    and products nothing is written.
+    """
+    ensure_checkpoint_dir(spark)
+    stored = table_sets.read_committed(spark, root, "catalog", cat.CATALOG_SCHEMA)
+    ids = cat.products_to_refresh(stored, products, items, new_items, new_reviews).checkpoint()
+    if ids.isEmpty():
+        return cat.changed_figures(stored, stored.limit(0))
+    documents = cat.catalog_of(ids, products, translation, items, reviews)
+    kept = stored.join(ids, F.col("_id") == F.col("product_id"), "left_anti")
+    version = table_sets.new_version()
+    path, changes = (table_sets.version_path(root, version, name) for name in ("catalog", "catalog_changes"))
+    by_category(kept.unionByName(documents)).write.parquet(path)
+    renewed = spark.read.schema(cat.CATALOG_SCHEMA).parquet(path)
+    cat.changed_figures(stored, renewed.join(ids, F.col("_id") == F.col("product_id"), "left_semi")).write.parquet(changes)
+    table_sets.commit_version(spark, root, version, ["catalog", "catalog_changes"])
+    return spark.read.parquet(changes)
+
+
 def top_rated_stored(
     spark: SparkSession, catalog_path: str, category: str = "electronics", k: int = 10, min_sales: int | None = None
 ) -> DataFrame:
@@ -94,7 +136,7 @@ EXPORT_PRODUCT_CATALOG_SQL = CATALOG_CTE + "SELECT * FROM catalog"
 
 def top_rated_in_category(spark: SparkSession, tables_dir: str, category: str = "electronics", k: int = 10) -> DataFrame:
     """The best-rated catalog documents of one English category."""
-    return cat.top_rated(build_category(spark, tables_dir, category), category, k)
+    return top_rated_stored(spark, current_catalog(spark, tables_dir), category, k)
 
 
 TOP_RATED_IN_CATEGORY_SQL = CATALOG_CTE + """
@@ -108,7 +150,7 @@ def top_rated_with_min_sales(
     spark: SparkSession, tables_dir: str, category: str = "electronics", min_sales: int = 5, k: int = 20
 ) -> DataFrame:
     """The best-rated documents of one category among those with at least ``min_sales`` sales."""
-    return cat.top_rated(build_category(spark, tables_dir, category), category, k, min_sales=min_sales)
+    return top_rated_stored(spark, current_catalog(spark, tables_dir), category, k, min_sales)
 
 
 TOP_RATED_WITH_MIN_SALES_SQL = CATALOG_CTE + """
@@ -124,15 +166,20 @@ LEADERBOARD_SCHEMA = T.StructType([
     T.StructField("total_sales", T.LongType()),
     T.StructField("total_reviews", T.LongType()),
     T.StructField("category_en", T.StringType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
 def write_leaderboard(board: DataFrame, path: str) -> str:
-    """Store a leaderboard with one folder per category, ranks in order inside each."""
+    """Store a leaderboard with one folder per category, ranks in order inside each.
+
+    The rows keep the category too, since a folder's name can't tell an empty one from NULL.
+    """
     (
-        board.repartition("category_en")
-        .sortWithinPartitions("category_en", "rank")
-        .write.partitionBy("category_en")
+        board.withColumn("folder", F.col("category_en"))
+        .repartition("folder")
+        .sortWithinPartitions("folder", "rank")
+        .write.partitionBy("folder")
         .parquet(path)
     )
     return path
@@ -142,7 +189,7 @@ def read_leaderboard(spark: SparkSession, path: str, category: str | None = None
     """Read a stored leaderboard; with ``category`` only that category's folder is read."""
     board = spark.read.schema(LEADERBOARD_SCHEMA).parquet(path)
     if category is not None:
-        board = board.where(F.col("category_en") == F.lit(category))
+        board = board.where(F.col("folder").eqNullSafe(F.lit(category or None)) & (F.col("category_en") == category))
     return board.select("category_en", "rank", "product_id", "average_rating", "total_sales", "total_reviews")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import approx, basket, insights
+from emporium.operators import approx, basket, feedback, insights
 from emporium.sources.tables import read_table, read_tables
 
 
@@ -239,6 +239,59 @@ GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five products for each person, from what buyers of the same products also bought."""
+    t = read_tables(spark, tables_dir, "store_orders", "order_items", "customers", "products")
+    return basket.recommend_products(basket.products_of_people(t["store_orders"], t["order_items"], t["customers"], t["products"]))
+
+
+RECOMMEND_PRODUCTS_SQL = """
+WITH owned AS (
+  SELECT DISTINCT c.customer_unique_id AS person, i.product_id
+  FROM order_items i JOIN store_orders o ON o.order_id = i.order_id JOIN customers c ON c.customer_id = o.customer_id
+  JOIN products p ON p.product_id = i.product_id WHERE c.customer_unique_id IS NOT NULL),
+together AS (
+  SELECT x.product_id, y.product_id AS other, count(*) AS n
+  FROM owned x JOIN owned y ON x.person = y.person AND x.product_id <> y.product_id GROUP BY 1, 2),
+related AS (SELECT * FROM together QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY n DESC, other) <= 10),
+scored AS (
+  SELECT o.person, r.other AS product_id, sum(r.n)::BIGINT AS score
+  FROM owned o JOIN related r ON r.product_id = o.product_id GROUP BY 1, 2),
+ranked AS (
+  SELECT s.*, CAST(row_number() OVER (PARTITION BY person ORDER BY score DESC, product_id) AS INTEGER) AS rank
+  FROM scored s ANTI JOIN owned o ON o.person = s.person AND o.product_id = s.product_id)
+SELECT person AS customer_unique_id, rank, product_id, score FROM ranked WHERE rank <= 5
+"""
+
+
+def complaint_words_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per English category, the ten words of review messages that go most often with a low score."""
+    t = read_tables(spark, tables_dir, "order_reviews", "order_items", "products", "category_names")
+    return feedback.complaint_words(t["order_reviews"], feedback.order_categories(t["order_items"], t["products"], t["category_names"]))
+
+
+COMPLAINT_WORDS_BY_CATEGORY_SQL = r"""
+WITH categories AS (
+  SELECT DISTINCT i.order_id, c.product_category_name_english AS category_en
+  FROM order_items i JOIN products p ON p.product_id = i.product_id
+  JOIN category_names c ON c.product_category_name = p.product_category_name
+  WHERE c.product_category_name_english IS NOT NULL),
+worded AS (
+  SELECT order_id, review_score <= 2 AS low,
+         list_distinct(regexp_extract_all(lower(review_comment_message), '\p{L}[\p{L}\p{M}]*')) AS words
+  FROM (SELECT DISTINCT * FROM order_reviews)
+  WHERE review_comment_message IS NOT NULL AND review_score IS NOT NULL),
+counted AS (
+  SELECT category_en, word, count(*) AS reviews, count(*) FILTER (low) AS low_reviews
+  FROM (SELECT c.category_en, w.low, unnest(w.words) AS word FROM worded w JOIN categories c ON c.order_id = w.order_id)
+  GROUP BY 1, 2 HAVING count(*) >= 10),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category_en ORDER BY low_reviews / reviews DESC, reviews DESC, word) AS INTEGER) AS rank
+  FROM counted)
+SELECT category_en, rank, word, reviews, low_reviews, low_reviews / reviews AS low_share FROM ranked WHERE rank <= 10
+"""
+
+
 def copurchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products grouped into sets connected by shared orders."""
     return basket.copurchase_components(read_table(spark, tables_dir, "order_items"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.schemas import SCHEMAS
@@ -32,3 +35,20 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{base}/[{name[0]}]{name[1:]}.parquet")
+
+
+def state_of_tables(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
+    """A digest of the tables' folder and their files' names, sizes and times. It changes when a file does."""
+    found = [tables_dir]
+    for name in names:
+        place = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}.parquet")
+        for file in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place):
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()[:32]
+
+
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Subfolders of ``root`` that Spark has finished writing."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(str(file.getPath().getParent()) for file in found or [])
