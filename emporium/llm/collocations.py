@@ -29,6 +29,7 @@ BYTES_AT_ONCE = 4_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Known phrases are marked by hash in 2^27 bits, 16 MB at any size of the corpus.
 MARK_BITS, PART_BITS = 27, 15
+RANKED_PARTS = 64
 
 
 def split_words(text: str) -> Iterator[list[bytes]]:
@@ -207,8 +208,11 @@ def collocations(documents: DataFrame, min_count: int = 30, longest: int = 4, to
     held = held.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     free = F.expr("longer is null or 100 * cast(longer as decimal(20, 0)) < 80 * cast(a as decimal(20, 0))")
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.join(held, ["lang", "phrase"], "left").filter(free).withColumn("rank", F.row_number().over(order))
+    # A language may hold most phrases, so the best of each of its parts are ranked first.
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    own = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS))).orderBy(*order)
+    parts = scored.join(held, ["lang", "phrase"], "left").filter(free).withColumn("rank", F.row_number().over(own)).filter(F.col("rank") <= top)
+    ranked = parts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     totals = counts.filter("length = 0").select("lang", "n")
     return ranked.filter(F.col("rank") <= top).join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"

@@ -139,9 +139,9 @@ def learn_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, key: str
 
     The allowed share is divided among the rules, the doubt among all tests of rules in strata.
     ``stratum`` must be a column of few values, such as the language: only counts per value,
-    rule and cutoff reach the driver.
+    rule and cutoff reach the driver. Of different labels for one key the smaller one counts.
     """
-    known = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).dropna().dropDuplicates(["_key"])
+    known = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).dropna().groupBy("_key").agg(F.min("_label").alias("_label"))
     good, bad = (F.col("_label") == 1).cast("long"), (F.col("_label") != 1).cast("long")
     above = [
         F.sum(F.when(value > cutoff, kind).otherwise(0)).alias(f"{rule}:{i}:{name}")
