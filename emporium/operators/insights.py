@@ -23,6 +23,7 @@ from emporium.functions.columns import (
 )
 from emporium.functions.ranking import equal_groups, global_row_number
 from emporium.operators.layout import order_money_totals
+from emporium.workspace import ensure_checkpoint_dir
 
 
 def clean_state(c: str) -> F.Column:
@@ -195,6 +196,7 @@ def rfm_segments(orders: DataFrame, items: DataFrame, customers: DataFrame, as_o
     spend = distinct_rows(items.select("order_id", "order_item_id", "price")).groupBy("order_id").agg(
         F.sum(F.col("price").cast(EXACT_SUM_TYPE)).alias("spend")
     )
+    ensure_checkpoint_dir(orders.sparkSession)
     persons = (
         owned.join(spend, "order_id", "left")
         .groupBy("customer_unique_id")
@@ -203,6 +205,7 @@ def rfm_segments(orders: DataFrame, items: DataFrame, customers: DataFrame, as_o
             F.count_distinct("order_id").alias("frequency"),
             F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("monetary"),
         )
+        .checkpoint()
     )
     # One small action: the number of persons, needed to size the five groups.
     total = F.lit(persons.count())
