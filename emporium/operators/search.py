@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.text import trigrams
+from emporium.workspace import ensure_checkpoint_dir
 
 
 def trigram_matches(terms: DataFrame, term_col: str, texts: DataFrame, text_col: str, threshold: float = 0.3) -> DataFrame:
@@ -58,3 +59,43 @@ def category_trigram_search(terms: DataFrame, categories: DataFrame, threshold:
 def substring_search(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """Rows whose whole value matches a case-insensitive LIKE pattern ('%' any run, '_' one character)."""
     return df.where(F.col(column).ilike(pattern))
+
+
+def similar_texts(texts: DataFrame, column: str, percent: int = 60) -> DataFrame:
+    """text_a, text_b, similarity for all pairs of different texts that share enough trigrams.
+
+    Similarity is the number of shared trigrams divided by that of all trigrams of both texts;
+    pairs of at least ``percent`` hundredths are returned, text_a sorting first. NULL, empty and
+    repeated texts add nothing, and texts without a letter or digit are like no other.
+
+    Each text's trigrams are sorted from the rarest to the most frequent. Two texts can only be
+    alike enough if they share one of the first few, so texts meet on those alone, and only at
+    the first that they share. Frequent trigrams are hardly ever among them.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    ensure_checkpoint_dir(texts.sparkSession)
+    grams = texts.select(F.col(column).alias("text")).where(F.col("text").isNotNull()).distinct().select(
+        "text", F.explode(trigrams(F.col("text"))).alias("gram")
+    ).checkpoint()
+    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    ranked = grams.join(frequency, "gram").groupBy("text").agg(F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("g"))
+    size = F.size("grams")
+    # At least this many trigrams are shared with any text that is alike enough.
+    needed = F.ceil(size * percent / 100).cast("int")
+    sets = ranked.select("text", F.col("g.gram").alias("grams")).withColumn("first", F.slice("grams", F.lit(1), size - needed + 1))
+    meeting = sets.select("*", F.explode("first").alias("gram")).checkpoint()
+    a, b = meeting.alias("a"), meeting.alias("b")
+    size_a, size_b = F.size("a.grams"), F.size("b.grams")
+    pairs = a.join(
+        b,
+        (F.col("a.gram") == F.col("b.gram")) & (F.col("a.text") < F.col("b.text"))
+        & (size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent)
+        & (F.array_intersect("a.first", "b.first")[0] == F.col("a.gram")),
+    )
+    shared = F.size(F.array_intersect("a.grams", "b.grams"))
+    return (
+        pairs.select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"), shared.alias("shared"), (size_a + size_b - shared).alias("all"))
+        .where(F.col("shared") * 100 >= F.col("all") * percent)
+        .select("text_a", "text_b", (F.col("shared") / F.col("all")).alias("similarity"))
+    )

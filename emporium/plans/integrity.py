@@ -6,9 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import integrity
+from emporium.operators import dependencies, integrity
 from emporium.schemas import LOAD_ORDER
 from emporium.sources.tables import read_table, read_tables
+from emporium.workspace import new_run_dir
 
 
 def all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -231,3 +232,30 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def adopt_constraints(spark: SparkSession, tables_dir: str, in_force: Iterable[str] = ()) -> DataFrame:
     """Which named keys, references and checks the stored data can support, rule by rule."""
     return integrity.adopt_constraints(all_tables(spark, tables_dir), in_force)
+
+
+# Columns that name a row or a part of it. Coordinate samples have none.
+ROW_NAMES = {
+    "category_names": ["product_category_name"],
+    "customers": ["customer_id"],
+    "sellers": ["seller_id"],
+    "products": ["product_id"],
+    "store_orders": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"],
+    "order_reviews": ["review_id"],
+}
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Columns that determine another one though they are no key, such as zip prefix and city.
+
+    Such a pair belongs in a table of its own. Written under the output folder: ``dependencies``,
+    which is returned as read back, and ``exceptions`` with every row that breaks one of them.
+    """
+    path = out_dir or new_run_dir(spark, "column_dependencies")
+    tables = all_tables(spark, tables_dir)
+    dependencies.find_dependencies(tables, ROW_NAMES).write.parquet(f"{path}/dependencies")
+    found = spark.read.parquet(f"{path}/dependencies")
+    dependencies.breaking_rows(tables, found).write.parquet(f"{path}/exceptions")
+    return found
