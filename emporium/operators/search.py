@@ -84,13 +84,17 @@ def similar_texts(texts: DataFrame, column: str, percent: int = 60) -> DataFrame
     # At least this many trigrams are shared with any text that is alike enough.
     needed = F.ceil(size * percent / 100).cast("int")
     sets = ranked.select("text", F.col("g.gram").alias("grams")).withColumn("first", F.slice("grams", F.lit(1), size - needed + 1))
-    meeting = sets.select("*", F.explode("first").alias("gram")).checkpoint()
+    # Few bytes can mean many comparisons, so the texts are spread over all cores whatever their size.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism * 4
+    meeting = sets.repartition(tasks, "text").select("*", F.posexplode("first").alias("place", "gram")).checkpoint()
     a, b = meeting.alias("a"), meeting.alias("b")
     size_a, size_b = F.size("a.grams"), F.size("b.grams")
+    # If this is the first shared trigram, only those behind it can be shared as well.
+    most = F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
     pairs = a.join(
         b,
         (F.col("a.gram") == F.col("b.gram")) & (F.col("a.text") < F.col("b.text"))
-        & (size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent)
+        & (most * 100 >= (size_a + size_b - most) * percent)
         & (F.array_intersect("a.first", "b.first")[0] == F.col("a.gram")),
     )
     shared = F.size(F.array_intersect("a.grams", "b.grams"))
