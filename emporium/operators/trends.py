@@ -126,3 +126,37 @@ def repeat_purchase_gap(orders: DataFrame, customers: DataFrame) -> DataFrame:
         (F.sum(F.col("gap") * F.col("n")).cast("double") / F.sum("n") / days).alias("mean_gap_days"),
         (F.min(F.when(F.col("upto") * 2 >= F.col("all"), F.col("gap"))).cast("double") / days).alias("median_gap_days"),
     )
+
+
+def freight_outliers(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame,
+    least: int = 20, times: float = 3.0,
+) -> DataFrame:
+    """Item lines whose freight is over ``times`` the typical one of lines of like weight between the same states.
+
+    Returns order_id, order_item_id, seller_state, customer_state, weight_kg, freight_value,
+    typical_freight, like_lines. The typical freight is the median, the lower of two middle values;
+    groups of fewer than ``least`` lines have none. Weights are rounded up to whole kilograms. Lines
+    without a known state, weight or freight are left out. A group's equal amounts are counted
+    together where they are read, so the largest group needs room for its distinct amounts only.
+    """
+    def state(c: str) -> Column:
+        return F.upper(F.trim(c)).alias(c)
+
+    weights = products.where("product_weight_g > 0").select("product_id", F.ceil(F.col("product_weight_g") / 1000).alias("weight_kg"))
+    buyers = distinct_rows(orders.select("order_id", "customer_id")).join(
+        customers.select("customer_id", state("customer_state")).dropna(), "customer_id"
+    ).select("order_id", "customer_state")
+    lines = (
+        distinct_rows(items.select("order_id", "order_item_id", "product_id", "seller_id", "freight_value")).dropna()
+        .join(weights, "product_id").join(sellers.select("seller_id", state("seller_state")).dropna(), "seller_id").join(buyers, "order_id")
+    )
+    like = ["seller_state", "customer_state", "weight_kg"]
+    typical = (
+        lines.groupBy(*like).agg(
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY freight_value)").alias("typical_freight"), F.count(F.lit(1)).alias("like_lines")
+        ).where((F.col("like_lines") >= least) & (F.col("typical_freight") > 0))
+    )
+    return lines.join(typical, like).where(F.col("freight_value") > F.col("typical_freight") * times).select(
+        "order_id", "order_item_id", *like, "freight_value", "typical_freight", "like_lines"
+    )

@@ -94,3 +94,27 @@ SELECT cohort_month, count(DISTINCT person) AS persons, count(*) AS gaps, avg(ga
        quantile_disc(gap, 0.5) / 86400e6 AS median_gap_days
 FROM g WHERE gap IS NOT NULL GROUP BY cohort_month
 """
+
+
+def freight_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item lines that cost over three times the usual freight for their weight and way."""
+    t = read_tables(spark, tables_dir, "order_items", "store_orders", "customers", "sellers", "products")
+    return trends.freight_outliers(t["order_items"], t["store_orders"], t["customers"], t["sellers"], t["products"])
+
+
+FREIGHT_OUTLIERS_SQL = """
+WITH l AS (
+  SELECT order_id, order_item_id, upper(trim(seller_state)) AS seller_state, upper(trim(customer_state)) AS customer_state,
+         CAST(ceil(product_weight_g / 1000) AS BIGINT) AS weight_kg, freight_value
+  FROM (SELECT DISTINCT * FROM order_items) JOIN (SELECT DISTINCT * FROM store_orders) USING (order_id)
+  JOIN customers USING (customer_id) JOIN sellers USING (seller_id) JOIN products USING (product_id)
+  WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL AND freight_value IS NOT NULL AND product_weight_g > 0),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY seller_state, customer_state, weight_kg ORDER BY freight_value) AS place,
+         count(*) OVER (PARTITION BY seller_state, customer_state, weight_kg) AS like_lines
+  FROM l),
+m AS (SELECT seller_state, customer_state, weight_kg, freight_value AS typical_freight FROM t WHERE place = (like_lines + 1) // 2)
+SELECT order_id, order_item_id, seller_state, customer_state, weight_kg, freight_value, typical_freight, like_lines
+FROM t JOIN m USING (seller_state, customer_state, weight_kg)
+WHERE like_lines >= 20 AND typical_freight > 0 AND freight_value > 3 * typical_freight
+"""
