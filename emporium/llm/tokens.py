@@ -104,3 +104,16 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
         return pd.Series(np.array([counter.count(t) for t in texts], dtype=np.int64))
 
     return counted(text)
+
+
+def token_ids(text: Column, vocabulary: str | None = None) -> Column:
+    """The token ids of a text as an array of int; empty for NULL and empty texts."""
+    with open(vocabulary_file(vocabulary), "rb") as file:
+        ranks = file.read()
+
+    @F.pandas_udf("array<int>")
+    def encoded(texts: pd.Series) -> pd.Series:
+        encoder = _counter(ranks).encoder
+        return pd.Series([np.array(encoder.encode(t) if t else [], dtype=np.int32) for t in texts], dtype=object)
+
+    return encoded(text)

@@ -76,6 +76,27 @@ def test_batches_hold_every_token_once_within_budget(spark):
     assert long == [(i, 1000 * i) for i in range(15)]
 
 
+def test_batches_give_back_the_tokens_of_every_text(spark):
+    docs = odd_documents(spark, "batch")
+    packed = packing.pack_tokens(docs, tokens.token_ids(F.col("text")), max_length=100, buckets=3, batch_tokens=300)
+    rows = packed.collect()
+    assert packed.columns == [*packing.pack_batches(docs, F.length("text")).columns, "tokens"]
+    assert all(len(r["tokens"]) == r["n_tokens"] <= r["bucket_length"] for r in rows)
+    assert max(Counter((r["bucket_length"], r["batch"], r["place"]) for r in rows).values()) == 1
+    size = Counter((r["bucket_length"], r["batch"]) for r in rows)
+    assert all(length * n <= 300 for (length, _), n in size.items())
+    with open(tokens.vocabulary_file(), "rb") as file:
+        words = tokens.TokenCounter(file.read()).encoder.words
+    pieces = {}
+    for r in sorted(rows, key=lambda r: r["piece"]):
+        pieces.setdefault((r["doc_id"], r["piece"]), []).append(r["tokens"])
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    for doc, n in Counter(r["doc_id"] for r in docs.collect()).items():
+        if n == 1:
+            assert words.decode([t for (d, _), found in pieces.items() if d == doc for t in found[0]]) == texts[doc]
+    assert packing.pack_tokens(docs.limit(0), tokens.token_ids(F.col("text"))).count() == 0
+
+
 def test_remembered_word_counts_equal_whole_counts():
     with open(tokens.vocabulary_file(), "rb") as file:
         counter = tokens.TokenCounter(file.read())
