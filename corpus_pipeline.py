@@ -49,8 +49,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Arrange the documents in training batches of like length. NULL and empty texts make pieces of length 0."""
-    return packing.pack_batches(docs, tokens.token_count(F.col("text")))
+    """Arrange the documents' tokens in training batches of like length. NULL and empty texts make pieces of length 0."""
+    return packing.pack_tokens(docs, tokens.token_ids(F.col("text")))
 
 
 STAGES = [
