@@ -253,35 +253,77 @@ def reference_violation_count(child: DataFrame, parent: DataFrame, fk: ForeignKe
     )
 
 
-def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """table_name, rule_name, violations for every key, reference, check, length and cardinality rule."""
-    frames = []
+def key_facts(df: DataFrame, table: str) -> DataFrame:
+    """parent, key, child, part: every value of a row that names a row of ``parent``, from one scan.
+
+    A table's own key names its own row. Rows that belong to an order also carry the ``part`` of their
+    key that tells them apart within it.
+    """
+    keys = PRIMARY_KEYS[table]
+    named = [(table, keys[0], None)] if len(keys) == 1 else []
+    named += [(fk.parent, fk.child_column, keys[-1] if fk.parent == "store_orders" else None)
+              for fk in FOREIGN_KEYS if fk.child == table]
+    facts = F.array(*[
+        F.struct(F.lit(parent).alias("parent"), F.col(key).cast("string").alias("key"),
+                 (F.col(part) if part else F.lit(None)).cast("string").alias("part"))
+        for parent, key, part in named
+    ])
+    return df.select(F.explode(facts).alias("f"), F.lit(table).alias("child")).select("f.*", "child")
+
+
+def key_rule_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """table_name, rule_name, violations of all keys, references and counts of an order's rows.
+
+    Equal facts are counted first, partly before the shuffle, so that a seller or product with many
+    items is one row afterwards. All rules that concern one parent row are then judged together.
+    """
+    facts = union_all(key_facts(tables[t], t) for t in PRIMARY_KEYS)
+    counted = facts.groupBy("parent", "key", "child", "part").agg(F.count(F.lit(1)).alias("rows"))
+    known = F.col("key").isNotNull()
+    per_key: list[Column] = []
+    rules: list[tuple[str, str, Column]] = []
     for table, keys in PRIMARY_KEYS.items():
-        frames.append(
-            key_violation_count(tables[table], list(keys)).select(
-                F.lit(table).alias("table_name"), F.lit(f"pk_{table}").alias("rule_name"), "violations"
-            )
-        )
+        parent = table if len(keys) == 1 else "store_orders"
+        own = (F.col("parent") == parent) & (F.col("child") == table)
+        broken = ~known | (F.col("rows") > 1)
+        if len(keys) > 1:
+            broken = broken | F.col("part").isNull()
+        per_key.append(F.sum(F.when(own & broken, F.col("rows"))).alias(f"pk_{table}"))
+        rules.append((table, f"pk_{table}", F.col(f"pk_{table}")))
+    for child in PRIMARY_KEYS:
+        per_key.append(F.coalesce(F.sum(F.when(F.col("child") == child, F.col("rows"))), F.lit(0)).alias(f"rows_{child}"))
+    several = (F.col("child") == "order_reviews") & F.col("part").isNotNull()
+    per_key.append(F.count_if(several).alias("reviews"))
+
+    def parent_rows(parent: str) -> Column:
+        return F.when(F.col("parent") == parent, F.col(f"rows_{parent}"))
+
     for fk in FOREIGN_KEYS:
-        frames.append(
-            reference_violation_count(tables[fk.child], tables[fk.parent], fk).select(
-                F.lit(fk.child).alias("table_name"), F.lit(fk.name).alias("rule_name"), "violations"
-            )
-        )
-    for table in PRIMARY_KEYS:
-        frames.append(row_rule_counts(tables[table], table))
-    counts = order_child_counts(
-        tables["store_orders"], tables["order_items"], tables["order_payments"], tables["order_reviews"]
-    ).agg(
-        F.count_if(F.col("item_lines") == 0).alias("orders_without_items"),
-        F.count_if(F.col("payment_rows") == 0).alias("orders_without_payments"),
-        F.count_if(F.col("reviews") > 1).alias("orders_with_several_reviews"),
-    )
-    frames.append(
-        _rule_rows(counts, "store_orders",
-                   ["orders_without_items", "orders_without_payments", "orders_with_several_reviews"])
-    )
-    return union_all(frames)
+        missing = known & (parent_rows(fk.parent) == 0)
+        rules.append((fk.child, fk.name, F.when(missing, F.col(f"rows_{fk.child}"))))
+    order = parent_rows("store_orders") > 0
+    for rule, broken in (
+        ("orders_without_items", ~known | (F.col("rows_order_items") == 0)),
+        ("orders_without_payments", ~known | (F.col("rows_order_payments") == 0)),
+        ("orders_with_several_reviews", known & (F.col("reviews") > 1)),
+    ):
+        rules.append(("store_orders", rule, F.when(order & broken, F.lit(1))))
+    totals = counted.groupBy("parent", "key").agg(*per_key).agg(*[F.sum(v).alias(rule) for _, rule, v in rules])
+    rows = F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule_name"),
+                 F.coalesce(F.col(rule), F.lit(0)).cast("long").alias("violations"))
+        for table, rule, _ in rules
+    ])
+    return totals.select(F.inline(rows))
+
+
+def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """table_name, rule_name, violations for every key, reference, check, length and cardinality rule.
+
+    Each table is read twice: once for the rules on single rows, once for those on keys.
+    An order without an id counts as one without items and payments.
+    """
+    return union_all([key_rule_counts(tables), *[row_rule_counts(tables[t], t) for t in PRIMARY_KEYS]])
 
 
 # ------------------------------------------------------------ rule adoption

@@ -22,6 +22,8 @@ def test_audit_counts_keys_references_and_lengths(spark, odd_dir):
     for table, limits in STRING_LIMITS.items():
         for column, n in limits.items():
             assert got[f"len_{table}_{column}"] == count(f"SELECT count(*) FROM {table} WHERE length(rtrim({column}, ' ')) > {n}")
+    for rule, child in (("orders_without_items", "order_items"), ("orders_without_payments", "order_payments")):
+        assert got[rule] == count(f"SELECT count(DISTINCT order_id) FROM store_orders WHERE order_id NOT IN (SELECT order_id FROM {child})"), rule
     one_review = "SELECT order_id FROM order_reviews JOIN (SELECT DISTINCT order_id FROM store_orders) USING (order_id) GROUP BY order_id"
     assert got["orders_with_several_reviews"] == count(f"SELECT count(*) FROM ({one_review} HAVING count(DISTINCT review_id) > 1)")
 
