@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import trends
+from emporium.operators import demand, trends
 from emporium.sources.tables import read_table, read_tables
+from emporium.workspace import new_run_dir
 
 
 def daily_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +121,19 @@ SELECT order_id, order_item_id, seller_state, customer_state, weight_kg, freight
 FROM t JOIN m USING (seller_state, customer_state, weight_kg)
 WHERE like_lines >= 20 AND typical_freight > 0 AND freight_value > 3 * typical_freight
 """
+
+
+def category_demand_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             tested_from: date = date(2018, 9, 3), planned_from: date = date(2018, 10, 29)) -> DataFrame:
+    """Item lines per category and week, forecast for eight weeks that are already known.
+
+    Written under the output folder: ``weekly_sales``; ``tested``, which is returned as read back; and
+    ``planned``, the forecast for the eight weeks from ``planned_from`` on. Both dates are Mondays.
+    """
+    path = out_dir or new_run_dir(spark, "category_demand_forecast")
+    t = read_tables(spark, tables_dir, "order_items", "store_orders", "products", "category_names")
+    demand.weekly_sales(*t.values()).write.parquet(f"{path}/weekly_sales")
+    sales = spark.read.parquet(f"{path}/weekly_sales")
+    demand.forecast_weeks(sales, tested_from).write.parquet(f"{path}/tested")
+    demand.forecast_weeks(sales, planned_from).drop("item_lines").write.parquet(f"{path}/planned")
+    return spark.read.parquet(f"{path}/tested")
