@@ -31,14 +31,14 @@ def stream_daily_order_counts(spark: SparkSession, tables_dir: str, root: str |
     """Per purchase date, distinct orders, kept current from the order feed."""
     paths = _paths(spark, "stream_daily_order_counts", root)
     jobs.run(jobs.daily_order_counts(stream_table(spark, tables_dir, "store_orders"), paths))
-    return jobs.latest_counts(spark, paths.output, ["day"], "day date, orders long")
+    return jobs.latest_counts(spark, paths.output, ["day"], jobs.DAILY_ORDERS)
 
 
 def stream_review_score_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The review score histogram, kept current from the review feed."""
     paths = _paths(spark, "stream_review_score_counts", root)
     jobs.run(jobs.review_score_counts(stream_table(spark, tables_dir, "order_reviews"), paths))
-    return jobs.latest_counts(spark, paths.output, ["review_score"], "review_score int, cnt long")
+    return jobs.latest_counts(spark, paths.output, ["review_score"], jobs.SCORE_COUNTS)
 
 
 def stream_late_delivery_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ repeating rows:
   micro-batch's files visible exactly once;
 * running counts are written by ``foreachBatch`` into one folder per batch id,
   overwritten if that batch is replayed, and read back as the latest value per
-  key (``latest_counts``); ``fold_batches`` sums up the batches so far in a snapshot, so that
-  readers need only that and later batches;
+  key (``latest_counts``). After every ``FOLD_EVERY`` batches the ones so far are summed up in a
+  snapshot, so that readers need only that and later batches;
 * exact repeats are dropped with ``dropDuplicates`` whose keys stay in the state
   store, so a repeat is recognized however late it arrives. Rows with long texts are
   told apart by a digest.
@@ -28,6 +28,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporium.functions.columns import days_between, row_digest, rounded_mean_2
 from emporium.sources.table_sets import path_exists
+from emporium.sources.tables import complete_folders
+
+
+FOLD_EVERY = 100
+
+# What the running counts store per batch.
+DAILY_ORDERS = "day date, orders long"
+SCORE_COUNTS = "review_score int, cnt long"
+PRODUCT_SALES = "product_id string, total_sales long"
+RATING_DELTAS = "product_id string, reviews long, scored long, score_sum long"
 
 
 @dataclass(frozen=True)
@@ -51,11 +61,10 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _write_batch_counts(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+def _newest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last batch that a complete snapshot holds."""
+    done = [folder.rsplit("/", 1)[1] for folder in complete_folders(spark, f"{path}_snapshots")]
+    return max(map(int, done), default=None)
 
 
 def written_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -64,14 +73,11 @@ def written_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     batches = spark.read.schema(schema).parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}_snapshots")
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    made = [s.getPath() for s in files.listStatus(folder)] if files.exists(folder) else []
-    done = [int(p.getName()) for p in made if path_exists(spark, f"{p}/_SUCCESS")]
-    if not done:
+    upto = _newest_snapshot(spark, path)
+    if upto is None:
         return batches
-    snapshot = spark.read.schema(schema).parquet(f"{path}_snapshots/{max(done)}")
-    return snapshot.unionByName(batches.where(F.col("batch_id") > max(done)))
+    snapshot = spark.read.schema(schema).parquet(f"{path}_snapshots/{upto}")
+    return snapshot.unionByName(batches.where(F.col("batch_id") > upto))
 
 
 def newest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -94,13 +100,24 @@ def fold_batches(spark: SparkSession, path: str, keys: list[str], schema: str, f
     """
     batches = written_batches(spark, path, schema)
     newest = batches.agg(F.max("batch_id")).first()[0]
-    if newest:
+    # A batch that is written again finds the snapshot before it already made.
+    if newest and newest - 1 > (_newest_snapshot(spark, path) or 0):
         upto = newest - 1
         fold(batches.where(F.col("batch_id") <= upto), keys).write.mode("overwrite").parquet(f"{path}_snapshots/{upto}")
 
 
+def batch_writer(path: str, keys: list[str], schema: str, fold=newest_values, every: int = FOLD_EVERY):
+    """Write each batch to a folder of its own, and a snapshot after every ``every`` batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Overwriting the batch's own folder makes a replayed batch idempotent.
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if batch_id and batch_id % every == 0:
+            fold_batches(batch.sparkSession, path, keys, schema, fold)
+    return write
+
+
 def latest_counts(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest value per key written by ``_write_batch_counts``."""
+    """The newest value per key written by ``batch_writer``."""
     return newest_values(written_batches(spark, path, schema), keys).drop("batch_id")
 
 
@@ -135,7 +152,7 @@ def daily_order_counts(orders: DataFrame, paths: StreamPaths, trigger: dict | No
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_write_batch_counts(paths.output))
+        .foreachBatch(batch_writer(paths.output, ["day"], DAILY_ORDERS))
         .option("checkpointLocation", paths.checkpoint())
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -198,7 +215,7 @@ def review_score_counts(reviews: DataFrame, paths: StreamPaths, trigger: dict |
     counts = rows.groupBy("review_score").agg(F.count(F.lit(1)).alias("cnt"))
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_write_batch_counts(paths.output))
+        .foreachBatch(batch_writer(paths.output, ["review_score"], SCORE_COUNTS))
         .option("checkpointLocation", paths.checkpoint())
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -233,18 +250,20 @@ def product_metrics_streams(items: DataFrame, reviews: DataFrame, paths: StreamP
         "product_id", "review_score"
     )
 
+    write_deltas = batch_writer(f"{paths.root}/rating_deltas", ["product_id"], RATING_DELTAS, summed_values)
+
     def write_rating_deltas(batch: DataFrame, batch_id: int) -> None:
         deltas = batch.groupBy("product_id").agg(
             F.count(F.lit(1)).alias("reviews"),
             F.count("review_score").alias("scored"),
             F.sum(F.col("review_score").cast("long")).alias("score_sum"),
         )
-        deltas.write.mode("overwrite").parquet(f"{paths.root}/rating_deltas/batch_id={batch_id}")
+        write_deltas(deltas, batch_id)
 
     t = trigger or {"availableNow": True}
     q1 = (
         sales.writeStream.outputMode("update")
-        .foreachBatch(_write_batch_counts(f"{paths.root}/sales"))
+        .foreachBatch(batch_writer(f"{paths.root}/sales", ["product_id"], PRODUCT_SALES))
         .option("checkpointLocation", paths.checkpoint("sales"))
         .trigger(**t)
         .start()
@@ -259,12 +278,9 @@ def product_metrics_streams(items: DataFrame, reviews: DataFrame, paths: StreamP
     return [q1, q2]
 
 
-RATING_DELTAS = "product_id string, reviews long, scored long, score_sum long"
-
-
 def current_product_metrics(spark: SparkSession, products: DataFrame, paths: StreamPaths) -> DataFrame:
     """product_id, total_sales, total_reviews, average_rating from what the streams have written."""
-    sales = latest_counts(spark, f"{paths.root}/sales", ["product_id"], "product_id string, total_sales long")
+    sales = latest_counts(spark, f"{paths.root}/sales", ["product_id"], PRODUCT_SALES)
     deltas = written_batches(spark, f"{paths.root}/rating_deltas", RATING_DELTAS)
     ratings = summed_values(deltas, ["product_id"]).withColumnRenamed("reviews", "total_reviews").drop("batch_id")
     return (
@@ -282,6 +298,7 @@ def current_product_metrics(spark: SparkSession, products: DataFrame, paths: Str
 
 __all__ = [
     "StreamPaths",
+    "batch_writer",
     "current_product_metrics",
     "fold_batches",
     "daily_order_counts",

@@ -82,15 +82,32 @@ def test_restart_resumes_without_loss_or_doubling(spark, small_tables):
 
 def test_snapshots_give_the_same_counts(spark, tmp_path):
     path, schema = str(tmp_path / "counts"), "k string, n long"
-    write = jobs._write_batch_counts(path)
+    write = jobs.batch_writer(path, ["k"], schema)
     expected = {}
     for batch, rows in enumerate([[("a", 1), (None, 2)], [("b", 5)], [("a", 7)], [("c", 1), ("b", 6)]]):
         write(spark.createDataFrame(rows, schema), batch)
         expected |= dict(rows)
         assert {r["k"]: r["n"] for r in jobs.latest_counts(spark, path, ["k"], schema).collect()} == expected
         jobs.fold_batches(spark, path, ["k"], schema)
+        jobs.fold_batches(spark, path, ["k"], schema)
         # A batch that was written but not committed is written again after a restart.
         write(spark.createDataFrame(rows, schema), batch)
         assert {r["k"]: r["n"] for r in jobs.latest_counts(spark, path, ["k"], schema).collect()} == expected
     sums = jobs.summed_values(jobs.written_batches(spark, str(tmp_path / "none"), schema), ["k"])
     assert sums.count() == 0
+
+
+def test_streams_fold_their_batches(spark, tmp_path):
+    schema = "k string, n long"
+    for fold, expected in ((jobs.newest_values, {"a": 6, "b": 1}), (jobs.summed_values, {"a": 21, "b": 1})):
+        path = str(tmp_path / fold.__name__)
+        write = jobs.batch_writer(path, ["k"], schema, fold, every=2)
+        for batch in range(6):
+            rows = [("a", batch + 1)] + ([("b", 1)] if batch == 0 else [])
+            for _ in range(2):  # each batch is written again, as after a restart
+                write(spark.createDataFrame(rows, schema), batch)
+        assert sorted(os.listdir(f"{path}_snapshots")) == ["1", "3"]
+        # Folded batches are no longer read.
+        assert jobs.written_batches(spark, path, schema).count() == 2 + 2
+        totals = fold(jobs.written_batches(spark, path, schema), ["k"])
+        assert {r["k"]: r["n"] for r in totals.collect()} == expected
