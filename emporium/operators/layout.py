@@ -3,13 +3,16 @@
 Parquet has no indexes; instead the data is laid out so that Spark can skip it:
 month folders for partition pruning, a stored DATE column whose row-group
 statistics allow skipping inside a month, buckets on order_id so that the order
-tables join without an exchange, and narrow extracts.
+tables join without an exchange, Bloom filters for columns that files are not sorted by,
+and narrow extracts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +74,37 @@ def lookup(df: DataFrame, column: str, keys: DataFrame, key_column: str) -> Data
     return df.join(wanted, column, "left_semi").select(*df.columns)
 
 
+def write_person_orders(orders: DataFrame, customers: DataFrame, path: str) -> str:
+    """Store each distinct order with its person, in order of purchase, to be found by person.
+
+    A person's few orders lie far apart and ids tell nothing about their place, so every row group
+    carries a Bloom filter of its persons. Orders without a person are left out.
+    """
+    persons = customers.select("customer_id", "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
+    (
+        distinct_rows(orders).join(persons, "customer_id")
+        .select("customer_unique_id", *orders.columns)
+        .repartitionByRange("order_purchase_timestamp", "order_id")
+        .sortWithinPartitions("order_purchase_timestamp", "order_id")
+        .write.option("parquet.bloom.filter.enabled#customer_unique_id", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
+        .parquet(path)
+    )
+    return path
+
+
+def with_values(stored: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose ``column`` has one of a few values. Row groups whose Bloom filter has none of them are skipped.
+
+    Spark hands lists of up to ``spark.sql.parquet.pushdown.inFilterThreshold`` values (10 unless set) to the
+    Parquet reader, so longer ones are asked for in groups. Use ``lookup`` for keys that are a table.
+    """
+    distinct = sorted({v for v in values if v is not None})
+    limit = int(stored.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold"))
+    groups = [distinct[i:i + limit] for i in range(0, len(distinct), limit)] or [[]]
+    return reduce(DataFrame.unionAll, [stored.where(F.col(column).isin(g)) for g in groups])
+
+
 def write_colocated(
     spark: SparkSession, tables: dict[str, DataFrame], path: str, buckets: int, key: str = "order_id"
 ) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import layout, profile
+from emporium.operators import layout, profile, sales
 from emporium.schemas import LOAD_ORDER
 from emporium.sources.tables import read_table, read_tables
 from emporium.workspace import new_run_dir
@@ -59,6 +59,26 @@ def lookup_customers(spark: SparkSession, tables_dir: str, keys: DataFrame) -> D
     return layout.lookup(read_table(spark, tables_dir, "customers"), "customer_unique_id", keys, "customer_unique_id")
 
 
+def orders_of_top_buyers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All orders of the ten persons with the most orders, found in stored orders that are searched by person."""
+    path = out_dir or new_run_dir(spark, "person_orders")
+    t = read_tables(spark, tables_dir, "store_orders", "customers")
+    layout.write_person_orders(t["store_orders"], t["customers"], path)
+    known = t["customers"].where("customer_unique_id IS NOT NULL")
+    buyers = sales.top_buyers_by_person(t["store_orders"], known, 10).collect()
+    return layout.with_values(spark.read.parquet(path), "customer_unique_id", [b["customer_unique_id"] for b in buyers])
+
+
+ORDERS_OF_TOP_BUYERS_SQL = """
+WITH o AS (
+  SELECT c.customer_unique_id, s.* FROM (SELECT DISTINCT * FROM store_orders) s JOIN customers c USING (customer_id)
+  WHERE c.customer_unique_id IS NOT NULL)
+SELECT * FROM o WHERE customer_unique_id IN (
+  SELECT customer_unique_id FROM o GROUP BY customer_unique_id
+  ORDER BY count(DISTINCT order_id) DESC, customer_unique_id LIMIT 10)
+"""
+
+
 def write_colocated_order_tables(
     spark: SparkSession, tables_dir: str, buckets: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
