@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from emporium.operators.dependencies import breaking_rows, find_dependencies
+from emporium.operators.dependencies import breaking_rows, find_dependencies, possible_pairs
 from emporium.plans.integrity import ROW_NAMES, all_tables, column_dependencies
 
 
@@ -56,6 +56,18 @@ def test_finds_a_planted_rule_and_the_row_that_breaks_it(spark):
     assert [json.loads(r["row"])["id"] for r in broken] == [42]
 
 
+def test_only_pairs_near_a_rule_are_counted(spark):
+    # zip determines city; status has frequent values, moment occurs two or three times each.
+    rows = [(i, f"zip{i % 50}", f"city{i % 50 // 5}", i * i % 7, (i * 7919) % 2000) for i in range(5000)]
+    tables = {"places": spark.createDataFrame(rows + rows[:500], "id int, zip string, city string, status int, moment int")}
+    columns = ["zip", "city", "status", "moment"]
+    pairs = {"places": [(x, y) for x in columns for y in columns if x != y]}
+    left = possible_pairs(tables, pairs, 5)["places"]
+    assert ("zip", "city") in left
+    assert {pair for pair in left if "status" in pair} == set()
+    assert as_dict(find_dependencies(tables, {"places": ["id"]})) == plainly(tables, {"places": ["id"]})
+
+
 def test_empty_tables(spark):
     tables = {"places": spark.createDataFrame([], "zip string, city string")}
     found = find_dependencies(tables, {})
