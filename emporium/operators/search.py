@@ -8,12 +8,22 @@ none have similarity 0 and cannot reach a positive threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.text import trigrams
 from emporium.workspace import ensure_checkpoint_dir
 
+# Texts of a block, as long as there are no more than MOST_BLOCKS, and neighbours that are compared together.
+TEXTS_PER_BLOCK = 2000
+MOST_BLOCKS = 64
+TEXTS_TOGETHER = 32
+
 
 def trigram_matches(terms: DataFrame, term_col: str, texts: DataFrame, text_col: str, threshold: float = 0.3) -> DataFrame:
     """term, text, similarity for every distinct (term, text) with similarity >= threshold."""
@@ -61,6 +71,47 @@ def substring_search(df: DataFrame, column: str, pattern: str) -> DataFrame:
     return df.where(F.col(column).ilike(pattern))
 
 
+def _alike(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Compares the texts of two blocks, or of one with itself."""
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("text").combine_chunks()
+        texts = rows["text"].combine_chunks()
+        lists = rows["grams"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        known, grams = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        blocks, lower = rows["block"].to_numpy(), rows["lower"][0].as_py()
+        alone = rows["lower"][0].as_py() == rows["upper"][0].as_py()
+        firsts = len(texts) if alone else int((blocks == lower).sum())
+        found = []
+        for start in range(0 if alone else firsts, len(texts), TEXTS_TOGETHER):
+            stop = min(start + TEXTS_TOGETHER, len(texts))
+            own = grams[ends[start]:ends[stop]]
+            used = np.unique(own)
+            place = np.full(len(known), -1)
+            place[used] = np.arange(len(used))
+            # Texts before these ones (the blocks are in order) that share enough with all of them together.
+            last = min(firsts, stop)
+            columns, holders = place[grams[:ends[last]]], owner[:ends[last]]
+            holders, columns = holders[columns >= 0], columns[columns >= 0]
+            enough = np.bincount(holders, minlength=last) * 100 >= np.maximum(sizes[:last], sizes[start:stop].min()) * percent
+            candidates = np.flatnonzero(enough)
+            row = np.cumsum(enough) - 1
+            left = np.zeros((len(candidates), len(used)), dtype=np.float32)
+            left[row[holders[enough[holders]]], columns[enough[holders]]] = 1
+            right = np.zeros((len(used), stop - start), dtype=np.float32)
+            right[place[own], owner[ends[start]:ends[stop]] - start] = 1
+            shared = (left @ right).astype(np.int64)
+            total = sizes[candidates][:, None] + sizes[start:stop][None, :] - shared
+            a, b = np.nonzero((shared * 100 >= total * percent) & (candidates[:, None] < np.arange(start, stop)[None, :]))
+            found.append((candidates[a], b + start, shared[a, b] / total[a, b]))
+        a, b, similarity = (np.concatenate(part) if found else np.array([], dtype=np.int64) for part in (zip(*found) if found else [[]] * 3))
+        return pa.table({"text_a": texts.take(pa.array(a)), "text_b": texts.take(pa.array(b)), "similarity": pa.array(similarity, pa.float64())})
+
+    return compare
+
+
 def similar_texts(texts: DataFrame, column: str, percent: int = 60) -> DataFrame:
     """text_a, text_b, similarity for all pairs of different texts that share enough trigrams.
 
@@ -68,38 +119,30 @@ def similar_texts(texts: DataFrame, column: str, percent: int = 60) -> DataFrame
     pairs of at least ``percent`` hundredths are returned, text_a sorting first. NULL, empty and
     repeated texts add nothing, and texts without a letter or digit are like no other.
 
-    Each text's trigrams are sorted from the rarest to the most frequent. Two texts can only be
-    alike enough if they share one of the first few, so texts meet on those alone, and only at
-    the first that they share. Frequent trigrams are hardly ever among them.
+    The distinct texts are cut into blocks in their sorting order, and every two blocks are
+    compared in a task of their own. There, a text is compared with a few neighbours one by one only
+    if it shares enough trigrams with all of them together. Names made of the same few words share
+    even their rarest trigrams with many others, so an index of trigrams would save little. The
+    time still grows with the square of the number of distinct texts, the memory of a task doesn't.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     ensure_checkpoint_dir(texts.sparkSession)
-    grams = texts.select(F.col(column).alias("text")).where(F.col("text").isNotNull()).distinct().select(
-        "text", F.explode(trigrams(F.col("text"))).alias("gram")
-    ).checkpoint()
-    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    ranked = grams.join(frequency, "gram").groupBy("text").agg(F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("g"))
-    size = F.size("grams")
-    # At least this many trigrams are shared with any text that is alike enough.
-    needed = F.ceil(size * percent / 100).cast("int")
-    sets = ranked.select("text", F.col("g.gram").alias("grams")).withColumn("first", F.slice("grams", F.lit(1), size - needed + 1))
-    # Few bytes can mean many comparisons, so the texts are spread over all cores whatever their size.
-    tasks = texts.sparkSession.sparkContext.defaultParallelism * 4
-    meeting = sets.repartition(tasks, "text").select("*", F.posexplode("first").alias("place", "gram")).checkpoint()
-    a, b = meeting.alias("a"), meeting.alias("b")
-    size_a, size_b = F.size("a.grams"), F.size("b.grams")
-    # If this is the first shared trigram, only those behind it can be shared as well.
-    most = F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
-    pairs = a.join(
-        b,
-        (F.col("a.gram") == F.col("b.gram")) & (F.col("a.text") < F.col("b.text"))
-        & (most * 100 >= (size_a + size_b - most) * percent)
-        & (F.array_intersect("a.first", "b.first")[0] == F.col("a.gram")),
+    # A trigram as one number, made of its characters' code points.
+    code = lambda g: reduce(lambda n, i: n * 2_097_152 + F.ascii(F.substring(g, i, 1)), (2, 3), F.ascii(g).cast("long"))
+    sets = (
+        texts.select(F.col(column).alias("text")).where(F.col("text").isNotNull()).distinct()
+        .select("text", F.transform(trigrams(F.col("text")), code).alias("grams")).where(F.size("grams") > 0).checkpoint()
+    )
+    count = sets.count()
+    blocks = max(1, min(MOST_BLOCKS, -(-count // TEXTS_PER_BLOCK)))
+    placed = sets.repartitionByRange(blocks, "text").withColumn("block", F.spark_partition_id()).checkpoint()
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    meeting = placed.withColumn("other", other).select(
+        "text", "grams", "block", F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper")
     )
-    shared = F.size(F.array_intersect("a.grams", "b.grams"))
+    # Few bytes can mean many comparisons, so every two blocks get a task whatever their size.
     return (
-        pairs.select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"), shared.alias("shared"), (size_a + size_b - shared).alias("all"))
-        .where(F.col("shared") * 100 >= F.col("all") * percent)
-        .select("text_a", "text_b", (F.col("shared") / F.col("all")).alias("similarity"))
+        meeting.repartition(blocks * (blocks + 1) // 2, "lower", "upper").groupBy("lower", "upper")
+        .applyInArrow(_alike(percent), "text_a string, text_b string, similarity double")
     )

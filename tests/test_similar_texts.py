@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from emporium.operators import search
 from emporium.operators.search import similar_texts
 
 
@@ -38,3 +39,11 @@ def test_no_texts_and_no_cross_join(spark):
     empty = similar_texts(spark.createDataFrame([], "city string"), "city")
     assert empty.count() == 0
     assert "CartesianProduct" not in empty._jdf.queryExecution().executedPlan().toString()
+
+
+def test_same_pairs_from_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "TEXTS_PER_BLOCK", 40)
+    texts = [n[:i] + n[i + 1:] for n in NAMES for i in range(len(n) + 1)]
+    found = similar_texts(spark.createDataFrame([(t,) for t in texts], "city string"), "city")
+    assert found.rdd.getNumPartitions() > 1
+    assert {(r.text_a, r.text_b): r.similarity for r in found.collect()} == pytest.approx(alike(texts, 60))
