@@ -21,24 +21,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.schemas import LOAD_ORDER, LOAD_REFERENCES, PRIMARY_KEYS, SCHEMAS, STRING_LIMITS, foreign_key
-from emporium.sources.csv import read_csv_text, typed_columns
+from emporium.sources.csv import read_csv_text, typed, typed_columns
 from emporium.sources.table_sets import commit_version, committed_paths, new_version, read_committed, version_path
-from emporium.workspace import ensure_checkpoint_dir
+from emporium.workspace import ensure_checkpoint_dir, new_run_dir
+
+# What is stored of a delivery's rows while it is checked.
+JUDGED = {table: ", ".join(f"{c} string" for c in s.fieldNames()) + ", reasons array<string>, accepted boolean" for table, s in SCHEMAS.items()}
 
 
 def _reason(condition: Column, code: str) -> Column:
     return F.when(condition, F.lit(code))
 
 
-def _sort_key(columns: list[str]) -> Column:
+def _sort_key(columns: Mapping[str, Column]) -> Column:
     """Ascending order by all columns, NULLs last, as one comparable struct."""
     parts = []
-    for c in columns:
-        parts += [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")]
+    for name, c in columns.items():
+        parts += [c.isNull().alias(f"n_{name}"), c.alias(f"v_{name}")]
     return F.struct(*parts)
 
 
-def first_per_key(df: DataFrame, keys: list[str], order_columns: list[str], eligible: Column) -> DataFrame:
+def first_per_key(df: DataFrame, keys: list[str], order_columns: Mapping[str, Column], eligible: Column) -> DataFrame:
     """Mark ``_first``: the eligible row of each key sorting first by ``order_columns``.
 
     Exact copies are told apart by the row tag ``_tag``, so of several copies
@@ -61,7 +64,10 @@ def validate(
     stored_keys: DataFrame | None = None,
     dedupe_among: str = "valid",
 ) -> DataFrame:
-    """The text columns, typed columns (prefixed ``t_``), ``reasons`` and ``accepted``.
+    """The text columns, ``reasons`` and ``accepted``.
+
+    Only the text is shuffled, with the typed keys that it is joined by. ``accepted_rows``
+    gives the other columns their types again.
 
     ``parents`` maps a reference name to a one-column DataFrame of its parent's
     key values. ``stored_keys`` holds keys already stored. ``dedupe_among``:
@@ -73,13 +79,11 @@ def validate(
         raise ValueError(f"unknown dedupe_among {dedupe_among!r}")
     schema = SCHEMAS[table]
     cols = schema.fieldNames()
-    # A row tag taken at the scan tells exact copies apart in the duplicate check.
-    parsed = text.select(*cols, *typed_columns(table, "t_"), F.monotonically_increasing_id().alias("_tag"))
-
+    types = dict(zip(cols, typed_columns(table)))
     reasons = []
     for f in schema.fields:
         if not isinstance(f.dataType, T.StringType):
-            reasons.append(_reason(F.col(f.name).isNotNull() & F.col(f"t_{f.name}").isNull(), f"bad_type:{f.name}"))
+            reasons.append(_reason(F.col(f.name).isNotNull() & types[f.name].isNull(), f"bad_type:{f.name}"))
     for c, n in STRING_LIMITS.get(table, {}).items():
         reasons.append(_reason(F.length(F.rtrim(F.col(c))) > n, f"too_long:{c}"))
     keys = [f"t_{k}" for k in PRIMARY_KEYS[table]] if table != "geolocation" else []
@@ -87,17 +91,23 @@ def validate(
     for k in keys:
         key_null = key_null | F.col(k).isNull()
     if keys:
-        reasons.append(_reason(key_null, "null_key"))
+        reasons.append(_reason(F.greatest(*[types[k[2:]].isNull() for k in keys], F.lit(False)), "null_key"))
+    joined_by = dict.fromkeys([k[2:] for k in keys] + [foreign_key(name).child_column for name in parents or {}])
+    # A row tag taken at the scan tells exact copies apart in the duplicate check.
+    marked = text.select(
+        *cols, *[types[c].alias(f"t_{c}") for c in joined_by], F.filter(F.array(*reasons), lambda r: r.isNotNull()).alias("_own"),
+        F.monotonically_increasing_id().alias("_tag"),
+    )
 
-    marked = parsed
+    missing = [F.lit(None).cast("string")]
     for name, parent_keys in (parents or {}).items():
         fk = foreign_key(name)
         present = parent_keys.select(F.col(parent_keys.columns[0]).alias(f"_p_{name}")).distinct()
         present = present.withColumn(f"_hit_{name}", F.lit(True))
         child = F.col(f"t_{fk.child_column}")
         marked = marked.join(present, child == F.col(f"_p_{name}"), "left").drop(f"_p_{name}")
-        reasons.append(_reason(child.isNotNull() & F.col(f"_hit_{name}").isNull(), f"missing_parent:{fk.child_column}"))
-    marked = marked.withColumn("_other", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
+        missing.append(_reason(child.isNotNull() & F.col(f"_hit_{name}").isNull(), f"missing_parent:{fk.child_column}"))
+    marked = marked.withColumn("_other", F.concat("_own", F.filter(F.array(*missing), lambda r: r.isNotNull())))
 
     if keys:
         if stored_keys is not None:
@@ -108,10 +118,10 @@ def validate(
         is_stored = F.coalesce(F.col("_stored"), F.lit(False))
         if dedupe_among == "valid":
             contender = (F.size("_other") == 0) & ~is_stored
-            order_columns = keys + [f"t_{c}" for c in cols if f"t_{c}" not in keys]
+            order_columns = {c: types[c] for c in [k[2:] for k in keys] + [c for c in cols if f"t_{c}" not in keys]}
         else:
             contender = ~key_null & ~is_stored
-            order_columns = cols
+            order_columns = {c: F.col(c) for c in cols}
         ranked = first_per_key(marked, keys, order_columns, contender)
         taken = is_stored | (contender & ~F.col("_first"))
         if dedupe_among == "all":
@@ -120,14 +130,12 @@ def validate(
             "_other", F.when(taken, F.concat("_other", F.array(F.lit("duplicate_key")))).otherwise(F.col("_other"))
         )
     result = marked.withColumn("reasons", F.array_sort(F.array_distinct(F.col("_other"))))
-    return result.withColumn("accepted", F.size("reasons") == 0).select(
-        *cols, *[f"t_{c}" for c in cols], "reasons", "accepted"
-    )
+    return result.withColumn("accepted", F.size("reasons") == 0).select(*cols, "reasons", "accepted")
 
 
 def accepted_rows(validated: DataFrame, table: str) -> DataFrame:
     """The accepted rows with their declared types."""
-    return validated.where("accepted").select(*[F.col(f"t_{c}").alias(c) for c in SCHEMAS[table].fieldNames()])
+    return typed(validated.where("accepted"), table)
 
 
 def rejected_rows(validated: DataFrame, table: str) -> DataFrame:
@@ -187,7 +195,10 @@ def deliver(spark: SparkSession, texts: Mapping[str, DataFrame], root: str) -> D
                 if foreign_key(name).child == table
             }
             stored_keys = now[table] if before else None
-            checked = validate(texts[table], table, parents=parents, stored_keys=stored_keys).checkpoint()
+            # Parquet takes a fraction of a checkpoint's space.
+            judged = f"{new_run_dir(spark, 'judged_rows')}/{table}"
+            validate(texts[table], table, parents=parents, stored_keys=stored_keys).write.parquet(judged)
+            checked = spark.read.schema(JUDGED[table]).parquet(judged)
             path = version_path(root, version, table)
             accepted_rows(checked, table).write.parquet(path)
             rejected_rows(checked, table).write.parquet(f"{root}/rejected/{version}/{table}")

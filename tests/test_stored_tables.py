@@ -100,3 +100,11 @@ def test_copurchase_of_long_chains_and_large_orders(spark):
     pairs = basket.copurchase_pairs(large, 1)
     assert pairs.count() == 1200 * 1199 // 2
     assert [tuple(r) for r in pairs.where("orders > 1").collect()] == [("p00000", "p00001", 2)]
+
+
+def test_checked_rows_carry_each_value_once(spark):
+    # Category rows made up for this test.
+    rows = spark.createDataFrame([("a", "b"), ("a", "c"), (None, "d")], "product_category_name string, product_category_name_english string")
+    checked = loader.validate(rows, "category_names")
+    assert checked.columns == [*rows.columns, "reasons", "accepted"]
+    assert [tuple(r) for r in loader.accepted_rows(checked, "category_names").collect()] == [("a", "b")]
