@@ -48,3 +48,22 @@ def trigrams(c: Column) -> Column:
         lambda p: F.transform(F.sequence(F.lit(1), F.length(p) - 2), lambda i: F.substring(p, i, 3)),
     )
     return F.array_distinct(F.flatten(grams))
+
+
+def packed_text(c: str | Column) -> Column:
+    """Text as bytes, with lower-case hex digits two to a byte: ids take half the space in a shuffle.
+
+    Different texts have different bytes. ``unpacked_text`` gives the text again.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    digits = F.unhex(text)
+    return F.when(F.lower(F.hex(digits)) == text, F.concat(F.unhex(F.lit("01")), digits)).otherwise(
+        F.concat(F.unhex(F.lit("00")), text.cast("binary"))
+    )
+
+
+def unpacked_text(c: str | Column) -> Column:
+    """The text that ``packed_text`` made the bytes of."""
+    packed = F.col(c) if isinstance(c, str) else c
+    rest = F.substring(packed, 2, 2**31 - 1)
+    return F.when(F.substring(packed, 1, 1) == F.unhex(F.lit("01")), F.lower(F.hex(rest))).otherwise(rest.cast("string"))

@@ -15,19 +15,18 @@ never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.functions.text import packed_text, unpacked_text
 from emporium.schemas import LOAD_ORDER, LOAD_REFERENCES, PRIMARY_KEYS, SCHEMAS, STRING_LIMITS, foreign_key
 from emporium.sources.csv import read_csv_text, typed, typed_columns
-from emporium.sources.table_sets import commit_version, committed_paths, new_version, read_committed, version_path
+from emporium.sources.table_sets import commit_version, committed_paths, new_version, version_path
 from emporium.workspace import ensure_checkpoint_dir, new_run_dir
 
-# What is stored of a delivery's rows while it is checked.
-JUDGED = {table: ", ".join(f"{c} string" for c in s.fieldNames()) + ", reasons array<string>, accepted boolean" for table, s in SCHEMAS.items()}
-
 
 def _reason(condition: Column, code: str) -> Column:
     return F.when(condition, F.lit(code))
@@ -41,20 +40,37 @@ def _sort_key(columns: Mapping[str, Column]) -> Column:
     return F.struct(*parts)
 
 
-def first_per_key(df: DataFrame, keys: list[str], order_columns: Mapping[str, Column], eligible: Column) -> DataFrame:
-    """Mark ``_first``: the eligible row of each key sorting first by ``order_columns``.
+def set_aside(df: DataFrame) -> DataFrame:
+    """The rows, stored in a folder of their own. Spark then knows their size and sends few rows to all tasks."""
+    path = f"{new_run_dir(df.sparkSession, 'checked_rows')}/rows"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def first_per_key(df: DataFrame, keys: Mapping[str, Column], order_columns: Mapping[str, Column]) -> DataFrame:
+    """Mark ``_first``: the row of each key sorting first by ``order_columns``.
 
     Exact copies are told apart by the row tag ``_tag``, so of several copies
-    exactly one is first. The tag must be taken where the rows are read (before
-    any shuffle), so that every use of the rows sees the same tags.
+    exactly one is first. The tag must be stored with the rows, so that every use
+    of the rows sees the same tags.
     """
-    tagged = df
-    candidates = tagged.where(eligible)
-    best = candidates.groupBy(*keys).agg(
+    keyed = df.withColumns({f"t_{k}": c for k, c in keys.items()})
+    names = [f"t_{k}" for k in keys]
+    best = keyed.groupBy(*names).agg(
         F.min(F.struct(_sort_key(order_columns).alias("k"), F.col("_tag").alias("t")))["t"].alias("_best")
     )
-    joined = tagged.join(best, keys, "left")
-    return joined.withColumn("_first", F.coalesce(F.col("_tag") == F.col("_best"), F.lit(False))).drop("_best")
+    return keyed.join(best, names, "left").withColumn("_first", F.col("_tag") == F.col("_best")).select(*df.columns, "_first")
+
+
+def missing_parents(text: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``child_column`` and ``value`` of every reference in ``text`` that has no parent."""
+    found = []
+    for name, parent_keys in parents.items():
+        column = foreign_key(name).child_column
+        values = text.where(F.col(column).isNotNull()).select(packed_text(column).alias("value")).distinct()
+        known = parent_keys.select(packed_text(parent_keys.columns[0]).alias("value"))
+        found.append(values.join(known, "value", "left_anti").select(F.lit(column).alias("child_column"), unpacked_text("value").alias("value")))
+    return reduce(DataFrame.union, found)
 
 
 def validate(
@@ -66,8 +82,9 @@ def validate(
 ) -> DataFrame:
     """The text columns, ``reasons`` and ``accepted``.
 
-    Only the text is shuffled, with the typed keys that it is joined by. ``accepted_rows``
-    gives the other columns their types again.
+    What may be wrong with a row is looked up by its keys alone: references without a
+    parent and keys on several rows are found first and, being few as a rule, brought to the
+    rows. Whole rows are shuffled only to meet the stored keys.
 
     ``parents`` maps a reference name to a one-column DataFrame of its parent's
     key values. ``stored_keys`` holds keys already stored. ``dedupe_among``:
@@ -80,59 +97,63 @@ def validate(
     schema = SCHEMAS[table]
     cols = schema.fieldNames()
     types = dict(zip(cols, typed_columns(table)))
+    keys = {k: types[k] for k in PRIMARY_KEYS[table]} if table != "geolocation" else {}
+    key_null = F.greatest(*[c.isNull() for c in keys.values()], F.lit(False), F.lit(False))
     reasons = []
     for f in schema.fields:
         if not isinstance(f.dataType, T.StringType):
             reasons.append(_reason(F.col(f.name).isNotNull() & types[f.name].isNull(), f"bad_type:{f.name}"))
     for c, n in STRING_LIMITS.get(table, {}).items():
         reasons.append(_reason(F.length(F.rtrim(F.col(c))) > n, f"too_long:{c}"))
-    keys = [f"t_{k}" for k in PRIMARY_KEYS[table]] if table != "geolocation" else []
-    key_null = F.lit(False)
-    for k in keys:
-        key_null = key_null | F.col(k).isNull()
     if keys:
-        reasons.append(_reason(F.greatest(*[types[k[2:]].isNull() for k in keys], F.lit(False)), "null_key"))
-    joined_by = dict.fromkeys([k[2:] for k in keys] + [foreign_key(name).child_column for name in parents or {}])
-    # A row tag taken at the scan tells exact copies apart in the duplicate check.
-    marked = text.select(
-        *cols, *[types[c].alias(f"t_{c}") for c in joined_by], F.filter(F.array(*reasons), lambda r: r.isNotNull()).alias("_own"),
-        F.monotonically_increasing_id().alias("_tag"),
-    )
-
-    missing = [F.lit(None).cast("string")]
-    for name, parent_keys in (parents or {}).items():
-        fk = foreign_key(name)
-        present = parent_keys.select(F.col(parent_keys.columns[0]).alias(f"_p_{name}")).distinct()
-        present = present.withColumn(f"_hit_{name}", F.lit(True))
-        child = F.col(f"t_{fk.child_column}")
-        marked = marked.join(present, child == F.col(f"_p_{name}"), "left").drop(f"_p_{name}")
-        missing.append(_reason(child.isNotNull() & F.col(f"_hit_{name}").isNull(), f"missing_parent:{fk.child_column}"))
-    marked = marked.withColumn("_other", F.concat("_own", F.filter(F.array(*missing), lambda r: r.isNotNull())))
+        reasons.append(_reason(key_null, "null_key"))
+    rows = text.select(*cols)
+
+    references = [foreign_key(name).child_column for name in parents or {}]
+    if references:
+        missing = set_aside(missing_parents(text, parents))
+        for column in references:
+            lost = missing.where(F.col("child_column") == column).select(F.col("value").alias(f"_lost_{column}"))
+            rows = rows.join(lost, F.col(column) == F.col(f"_lost_{column}"), "left")
+            reasons.append(_reason(F.col(f"_lost_{column}").isNotNull(), f"missing_parent:{column}"))
+    rows = rows.select(*cols, F.filter(F.array(*reasons), lambda r: r.isNotNull()).alias("reasons"))
 
     if keys:
-        if stored_keys is not None:
-            stored = stored_keys.select(*[F.col(k[2:]).alias(k) for k in keys]).distinct().withColumn("_stored", F.lit(True))
-            marked = marked.join(stored, keys, "left")
-        else:
-            marked = marked.withColumn("_stored", F.lit(None).cast("boolean"))
-        is_stored = F.coalesce(F.col("_stored"), F.lit(False))
-        if dedupe_among == "valid":
-            contender = (F.size("_other") == 0) & ~is_stored
-            order_columns = {c: types[c] for c in [k[2:] for k in keys] + [c for c in cols if f"t_{c}" not in keys]}
+        # Equal keys have equal hashes. Rows that share only the hash are told apart by first_per_key.
+        key_hash = F.xxhash64(*keys.values())
+        shared = set_aside(text.where(~key_null).groupBy(key_hash.alias("_hash")).count().where("count > 1").select("_hash"))
+        if shared.isEmpty():
+            rows = rows.withColumn("_first", F.lit(True))
         else:
-            contender = ~key_null & ~is_stored
-            order_columns = {c: F.col(c) for c in cols}
-        ranked = first_per_key(marked, keys, order_columns, contender)
-        taken = is_stored | (contender & ~F.col("_first"))
-        if dedupe_among == "all":
-            taken = taken & ~key_null
-        marked = ranked.withColumn(
-            "_other", F.when(taken, F.concat("_other", F.array(F.lit("duplicate_key")))).otherwise(F.col("_other"))
-        )
-    result = marked.withColumn("reasons", F.array_sort(F.array_distinct(F.col("_other"))))
+            rows = rows.join(shared, key_hash == F.col("_hash"), "left")
+            contender = F.size("reasons") == 0 if dedupe_among == "valid" else ~key_null
+            disputed = contender & F.col("_hash").isNotNull()
+            if dedupe_among == "valid":
+                order_columns = {c: types[c] for c in [*keys, *[c for c in cols if c not in keys]]}
+            else:
+                order_columns = {c: F.col(c) for c in cols}
+            rivals = set_aside(rows.where(disputed).select(*cols, "reasons", F.monotonically_increasing_id().alias("_tag")))
+            ranked = first_per_key(rivals, keys, order_columns).drop("_tag")
+            rows = rows.where(~disputed).select(*cols, "reasons", F.lit(True).alias("_first")).union(ranked)
+        taken = ~F.col("_first")
+        if stored_keys is not None:
+            rows = mark_stored(rows, keys, [*keys, *references], stored_keys, schema)
+            taken = taken | F.col("_stored")
+        rows = rows.withColumn("reasons", F.when(taken, F.array_append("reasons", F.lit("duplicate_key"))).otherwise(F.col("reasons")))
+    result = rows.withColumn("reasons", F.array_sort(F.array_distinct("reasons")))
     return result.withColumn("accepted", F.size("reasons") == 0).select(*cols, "reasons", "accepted")
 
 
+def mark_stored(rows: DataFrame, keys: Mapping[str, Column], ids: list[str], stored_keys: DataFrame, schema: T.StructType) -> DataFrame:
+    """Mark ``_stored``: rows whose key is among ``stored_keys``. The texts of ``ids`` are packed on their way."""
+    packed = [c for c in dict.fromkeys(ids) if isinstance(schema[c].dataType, T.StringType)]
+    stored = stored_keys.select(*[(packed_text(k) if k in packed else F.col(k)).alias(f"_k_{k}") for k in keys]).distinct()
+    same = [(F.col(k) if k in packed else c) == F.col(f"_k_{k}") for k, c in keys.items()]
+    joined = rows.withColumns({c: packed_text(c) for c in packed}).join(stored, same, "left")
+    found = joined.withColumn("_stored", F.col(f"_k_{next(iter(keys))}").isNotNull())
+    return found.withColumns({c: unpacked_text(c) for c in packed}).select(*rows.columns, "_stored")
+
+
 def accepted_rows(validated: DataFrame, table: str) -> DataFrame:
     """The accepted rows with their declared types."""
     return typed(validated.where("accepted"), table)
@@ -164,11 +185,13 @@ def validate_order_batch(
     return checked.select(*SCHEMAS["store_orders"].fieldNames(), "accepted", "reasons")
 
 
-def stored_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table of the store with its declared schema; without rows while the store lacks it."""
-    if table not in committed_paths(spark, root):
-        return spark.createDataFrame([], SCHEMAS[table])
-    return read_committed(spark, root, table, SCHEMAS[table])
+def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the store with their declared schemas; without rows where the store lacks them."""
+    paths = committed_paths(spark, root)
+    return {
+        t: spark.read.schema(SCHEMAS[t]).parquet(*paths[t]) if t in paths else spark.createDataFrame([], SCHEMAS[t])
+        for t in LOAD_ORDER
+    }
 
 
 def deliver(spark: SparkSession, texts: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -183,7 +206,7 @@ def deliver(spark: SparkSession, texts: Mapping[str, DataFrame], root: str) -> D
     """
     ensure_checkpoint_dir(spark)
     version = new_version()
-    now = {table: stored_table(spark, root, table) for table in LOAD_ORDER}
+    now = stored_tables(spark, root)
     report = []
     for table in LOAD_ORDER:
         before = now[table].count()
@@ -195,15 +218,16 @@ def deliver(spark: SparkSession, texts: Mapping[str, DataFrame], root: str) -> D
                 if foreign_key(name).child == table
             }
             stored_keys = now[table] if before else None
-            # Parquet takes a fraction of a checkpoint's space.
-            judged = f"{new_run_dir(spark, 'judged_rows')}/{table}"
-            validate(texts[table], table, parents=parents, stored_keys=stored_keys).write.parquet(judged)
-            checked = spark.read.schema(JUDGED[table]).parquet(judged)
-            path = version_path(root, version, table)
-            accepted_rows(checked, table).write.parquet(path)
-            rejected_rows(checked, table).write.parquet(f"{root}/rejected/{version}/{table}")
-            now[table] = now[table].unionByName(spark.read.schema(SCHEMAS[table]).parquet(path))
-            read, kept = checked.agg(F.count(F.lit(1)), F.count_if("accepted")).first()
+            checked = validate(texts[table], table, parents=parents, stored_keys=stored_keys)
+            if before:  # these rows were shuffled to meet the stored keys, which should happen once
+                checked = set_aside(checked)
+            path, rejected = version_path(root, version, table), f"{root}/rejected/{version}/{table}"
+            accepted_rows(checked, table).write.option("compression", "zstd").parquet(path)
+            rejected_rows(checked, table).write.option("compression", "zstd").parquet(rejected)
+            added = spark.read.schema(SCHEMAS[table]).parquet(path)
+            now[table] = now[table].unionByName(added)
+            kept = added.count()
+            read = kept + spark.read.schema("reasons array<string>").parquet(rejected).count()
         report.append((table, read, kept, read - kept, before + kept))
     commit_version(spark, root, version, [t for t in LOAD_ORDER if t in texts], extend=True)
     return spark.createDataFrame(

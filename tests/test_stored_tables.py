@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import distinct_estimate
+from emporium.functions.text import packed_text, unpacked_text
 from emporium.operators import basket
 from emporium.plans import changes
 from emporium.schemas import LOAD_ORDER, SCHEMAS
@@ -108,3 +109,25 @@ def test_checked_rows_carry_each_value_once(spark):
     checked = loader.validate(rows, "category_names")
     assert checked.columns == [*rows.columns, "reasons", "accepted"]
     assert [tuple(r) for r in loader.accepted_rows(checked, "category_names").collect()] == [("a", "b")]
+
+
+def test_whole_rows_are_not_shuffled_to_many_parents(spark, tmp_path, capsys):
+    # Orders made up for this test; o1 comes three times, o3 has no customer.
+    names = SCHEMAS["store_orders"].fieldNames()
+    rows = [("o1", "1", "b"), ("o1", "1", "a"), ("o1", "1", "a"), ("o2", "2", "a"), ("o3", "none", "a"), ("o4", None, "a")]
+    spark.createDataFrame([(*r, *[None] * 5) for r in rows], ", ".join(f"{c} string" for c in names)).write.parquet(str(tmp_path / "orders"))
+    customers = spark.range(1_000_000).select(F.col("id").cast("string").alias("customer_id"))
+    checked = loader.validate(spark.read.parquet(str(tmp_path / "orders")), "store_orders", parents={"fk_orders_customers": customers})
+    checked.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert sorted((r["order_id"], r["order_status"], *r["reasons"]) for r in checked.collect()) == [
+        ("o1", "a"), ("o1", "a", "duplicate_key"), ("o1", "b", "duplicate_key"), ("o2", "a"), ("o3", "a", "missing_parent:customer_id"), ("o4", "a"),
+    ]
+
+
+def test_packed_texts_come_back(spark):
+    texts = ["", "0", "00", "0a1b", "0A1B", "abc", "\u00e3o", "01", " 01", "zz", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed_text("t").alias("p")).select("t", "p", unpacked_text("p").alias("back"))
+    found = rows.collect()
+    assert [r["back"] for r in found] == texts
+    assert len({r["p"] and bytes(r["p"]) for r in found}) == len(texts)
